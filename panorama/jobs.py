@@ -23,7 +23,7 @@ from panorama.operators.medians import (
 from panorama.plans import features, panels, refresh
 from panorama.plans.features import DEFAULT_NOW, FEATURE_COLUMNS, FEATURE_SCHEMA, NUMERIC_MEASURES
 from panorama.sources.catalog import SourceCatalog, load_feature_sources
-from panorama.sources.tables import export_csv, fresh_location, read_csv, read_stored
+from panorama.sources.tables import export_csv, fresh_location, read_csv, read_stored, work_dir
 
 # Day and lookback of the ready-made lookback job.
 LOOKBACK_AS_OF = date(2025, 1, 10)
@@ -186,7 +186,9 @@ def column_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = feature_table(spark, data_dir)
+    work_dir(spark)
+    # Cut the lineage once so the medians and the fill read the same built rows.
+    table = feature_table(spark, data_dir).checkpoint()
     return fill_with(table, approximate_medians(table, NUMERIC_MEASURES))
 
 

@@ -68,12 +68,19 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared working folder named by the session's ``spark.checkpoint.dir``."""
+    """The shared working folder: the session's ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) is used and registered as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_panorama_work"
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
@@ -147,7 +154,9 @@ def upsert_table(
     spark = source.sparkSession
     if not table_exists(spark, path):
         raise TableMissingError(f"no stored table at {path} to upsert into")
-    src = source.select(*schema.fieldNames())
+    work_dir(spark)
+    # Computed once: the source feeds both the list of touched partitions and the merge.
+    src = source.select(*schema.fieldNames()).checkpoint()
     # The touched partition values: one per month in the source, a short list.
     touched = [r[0] for r in src.select(partition_by).distinct().collect()]
     if not touched:
