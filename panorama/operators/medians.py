@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from panorama.sources.tables import work_dir
+
 MEDIAN_REPORT_SCHEMA = StructType(
     [StructField("coluna", StringType()), StructField("mediana", DoubleType())]
 )
@@ -59,6 +61,9 @@ def exact_lower_medians(
     """Exact lower median of each column (NULL when it has no value)."""
     if not columns:
         return {}
+    # Two or three passes follow: read the needed columns once and cut the lineage.
+    work_dir(df.sparkSession)
+    df = df.select(*[_c(c) for c in columns]).checkpoint()
     delta = 4.0 / accuracy
     first = df.agg(
         *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(columns)],
@@ -107,32 +112,40 @@ _MISSED = object()
 def _select_in_bands(
     df: DataFrame, columns: Sequence[str], pending: dict[int, tuple[int, object, object]]
 ) -> dict[int, object]:
-    """For each pending column, the k-th smallest value if it lies in its band."""
-    below = df.agg(
-        *[F.count_if(_c(columns[i]) < F.lit(lo)).alias(f"b{i}") for i, (_, lo, _) in pending.items()]
-    ).first()
-    # Histogram of the distinct values inside each band: (column index, value, count).
+    """For each pending column, the k-th smallest value if it lies in its band.
+
+    One pass: every value below its column's band adds to that column's
+    "below" count, every value inside it to a histogram of distinct values.
+    Both are grouped counts, so the pass shuffles one partial row per group.
+    """
     entries = []
     for i, (_, lo, hi) in pending.items():
         value = _c(columns[i])
         entries.append(
             F.when(
-                value.between(F.lit(lo), F.lit(hi)),
+                value < F.lit(lo),
+                F.struct(F.lit(i).alias("i"), F.lit(None).cast("double").alias("v")),
+            ).when(
+                value <= F.lit(hi),
                 F.struct(F.lit(i).alias("i"), value.cast("double").alias("v")),
             )
         )
-    band = (
+    counts = (
         df.select(F.explode(F.array(*entries)).alias("e"))
         .filter(F.col("e").isNotNull())
         .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+    below = {i: 0 for i in pending}
     histogram: dict[int, list[tuple[float, int]]] = {i: [] for i in pending}
-    for row in band.collect():
-        histogram[row["i"]].append((row["v"], row["cnt"]))
+    for row in counts.collect():
+        if row["v"] is None:
+            below[row["i"]] = row["cnt"]
+        else:
+            histogram[row["i"]].append((row["v"], row["cnt"]))
     found: dict[int, object] = {}
     for i, (k, _, _) in pending.items():
-        seen = below[f"b{i}"]
+        seen = below[i]
         answer = _MISSED
         if seen < k:
             for v, cnt in sorted(histogram[i]):

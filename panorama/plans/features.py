@@ -297,7 +297,16 @@ def feature_table(
     if from_year is not None:
         sources = restrict_years(sources, from_year)
     annual = economy_panel(sources).join(education_panel(sources), list(YEAR_KEY), "inner")
-    monthly = benefits_panel(sources).join(employment_panel(sources), list(MONTH_KEY), "inner")
+    benefits = benefits_panel(sources)
+    jobs = employment_panel(sources)
+    if anchor_month is not None:
+        # Only the anchor month can meet the population panel; saying so on both
+        # monthly panels lets Catalyst push the month test below their
+        # aggregations and, for typed sources, into the Parquet scan.
+        in_anchor = F.col("mes") == F.lit(anchor_month)
+        benefits = benefits.filter(in_anchor)
+        jobs = jobs.filter(in_anchor)
+    monthly = benefits.join(jobs, list(MONTH_KEY), "inner")
     if anchor_month is None:
         annual = annual.join(population_annual(sources.population), list(YEAR_KEY), "inner")
     else:
