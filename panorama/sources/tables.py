@@ -191,4 +191,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported CSV back with a fixed schema (ids keep leading zeros)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    # No text stands for NULL: an empty unquoted field is NULL and a quoted
+    # empty field ("") is the empty string, as they were written.
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", None)
+    return reader.csv(path)
