@@ -104,11 +104,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def _write_partitioned(
     df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str], mode: str
 ) -> None:
-    # One task per partition value; rows of one municipality stay together in
-    # a file, so Parquet row-group statistics can skip them.
-    laid_out = df.repartition(F.col(partition_by)).sortWithinPartitions(
-        partition_by, *cluster_by
-    )
+    # Range-partitioned on the partition column and then the clustering
+    # columns: a large date is split over several tasks (and a hot
+    # municipality over several more when the clustering key goes deeper),
+    # while rows of one municipality stay together and sorted within a file,
+    # so Parquet row-group statistics can skip them.
+    laid_out = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by])
+    laid_out = laid_out.sortWithinPartitions(partition_by, *cluster_by)
     writer = laid_out.write.mode(mode).partitionBy(partition_by)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -234,6 +234,7 @@ class PanelMaintainer:
                 t.ledger,
                 LEDGER_SCHEMA,
                 (*MONTH_KEY, "beneficiario_id"),
+                cluster_by=("id_municipio", "beneficiario_id"),
             )
             keys = pay.select(*MONTH_KEY, "data_referencia").distinct()
             months = _months_of(keys)
