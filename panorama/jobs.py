@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panorama.operators import quality
+from panorama.operators.panel import stack
 from panorama.operators.medians import (
     approximate_medians,
     exact_lower_medians,
@@ -91,6 +93,23 @@ def education_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.education_panel(sources_for(spark, data_dir))
 
 
+def payments_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiaries and amount per municipality-month, split by benefit programme."""
+    catalog = catalog_for(spark, data_dir)
+    names = ("bolsa_familia_antigo", "novo_bolsa_familia", "bpc")
+    return panels.benefits_by_programme(
+        {name: catalog.read("beneficios_cidadao", name) for name in names}
+    )
+
+
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows per source table, to tell true repeats from equal payments."""
+    tables = sources_for(spark, data_dir).tables()
+    return stack(
+        [quality.exact_repeats(df).select(F.lit(name).alias("tabela"), "*") for name, df in tables.items()]
+    )
+
+
 # --- assembly ------------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 Each audit reads the table's current schema, builds one wide aggregate with a
 conditional count per column plus the row count, and turns that single row
-into a long report with ``unpivot``. The table is therefore scanned once, and
+into a long report with one ``explode``. The table is therefore scanned once, and
 only one partial row per task is shuffled, whatever the table's size.
 Percentages are ``count / rows * 100`` and are rounded half-to-even to two
 decimals after the top-N cut, which orders by the exact value.
@@ -147,6 +147,29 @@ def missing_audit(df: DataFrame, top_n: int = 30) -> DataFrame:
     return _report(df, missing, "qtd_ausentes", "percentual_ausentes", top_n, keep_clean=True)
 
 
+def exact_repeats(df: DataFrame) -> DataFrame:
+    """One row: how many rows repeat an identical earlier row, and in how many groups.
+
+    Rows are grouped on every column (NULLs compare equal); a group of ``c``
+    copies adds ``c - 1`` repeated rows. Copies are combined map-side before
+    the shuffle, so even a group holding a large share of the table costs one
+    partial row per task.
+    """
+    columns = [_quoted(f.name) for f in df.schema.fields]
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return groups.agg(
+        F.sum("__copies").cast("long").alias("total_linhas"),
+        F.sum(F.col("__copies") - 1).cast("long").alias("linhas_repetidas"),
+        F.count_if(F.col("__copies") > 1).cast("long").alias("grupos_repetidos"),
+        F.max("__copies").cast("long").alias("maior_grupo"),
+    ).select(
+        F.coalesce("total_linhas", F.lit(0)).alias("total_linhas"),
+        F.coalesce("linhas_repetidas", F.lit(0)).alias("linhas_repetidas"),
+        "grupos_repetidos",
+        F.coalesce("maior_grupo", F.lit(0)).alias("maior_grupo"),
+    )
+
+
 AUDITS: dict[str, Callable[[DataFrame, int], DataFrame]] = {
     "null": null_audit,
     "blank": blank_audit,

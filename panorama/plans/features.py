@@ -292,10 +292,10 @@ def feature_table(
     attaches each year's population to every month of it instead.
     ``from_year`` restricts every source to that year and later before any
     aggregation; it is safe because every output row depends only on source
-    rows of its own year.
+    rows of its own year. The anchor month restricts the monthly sources the
+    same way, since no other month can meet the population panel.
     """
-    if from_year is not None:
-        sources = restrict_years(sources, from_year)
+    sources = restrict_sources(sources, from_year=from_year, month=anchor_month)
     annual = economy_panel(sources).join(education_panel(sources), list(YEAR_KEY), "inner")
     benefits = benefits_panel(sources)
     jobs = employment_panel(sources)
@@ -324,33 +324,54 @@ def feature_table_checked_window(
     return _finish(window_join(sources, anchor_month).drop("data_referencia"), now)
 
 
-def restrict_years(sources: FeatureSources, from_year: int) -> FeatureSources:
-    """Sources without rows of years before ``from_year``.
+def restrict_sources(
+    sources: FeatureSources, from_year: int | None = None, month: int | None = None
+) -> FeatureSources:
+    """Sources without rows that cannot reach the output: years before
+    ``from_year`` and, when ``month`` is given, other months.
 
-    Integer year columns get a plain comparison that reaches the Parquet
-    reader as a pushed filter. Payments derive their year from the reference
-    year, else the accrual year, so the bound is written on both raw columns.
+    Typed year and month columns get plain comparisons that reach the Parquet
+    reader as pushed filters, so row groups of other periods are skipped.
+    Payments take their period from the reference columns, else the accrual
+    ones, so each test is written on both raw columns the same way.
     """
 
-    def typed_bound(df: DataFrame, column: str) -> Column:
-        return parsed_long(df, column) >= F.lit(from_year)
-
-    def payments_bound(df: DataFrame) -> Column:
-        ref = parsed_long(df, "ano_referencia")
-        comp = parsed_long(df, "ano_competencia")
-        raw_ref = F.col("ano_referencia")
-        return (ref >= F.lit(from_year)) | (raw_ref.isNull() & (comp >= F.lit(from_year)))
+    def tests(df: DataFrame, year: str, mon: str | None) -> list:
+        out = []
+        if from_year is not None:
+            out.append((year, lambda c: c >= F.lit(from_year)))
+        if month is not None and mon is not None:
+            out.append((mon, lambda c: c == F.lit(month)))
+        return out
+
+    def keep_plain(df: DataFrame, has_month: bool) -> DataFrame:
+        cond = F.lit(True)
+        for column, test in tests(df, "ano", "mes" if has_month else None):
+            cond = cond & test(parsed_long(df, column))
+        return df.filter(cond)
+
+    def keep_payments(df: DataFrame) -> DataFrame:
+        cond = F.lit(True)
+        for column, test in tests(df, "ano", "mes"):
+            ref, comp = f"{column}_referencia", f"{column}_competencia"
+            chosen = test(parsed_long(df, ref)) | (
+                F.col(ref).isNull() & test(parsed_long(df, comp))
+            )
+            cond = cond & chosen
+        return df.filter(cond)
 
+    if from_year is None and month is None:
+        return sources
     return sources.with_tables(
-        payments_old=sources.payments_old.filter(payments_bound(sources.payments_old)),
-        payments_new=sources.payments_new.filter(payments_bound(sources.payments_new)),
-        payments_bpc=sources.payments_bpc.filter(payments_bound(sources.payments_bpc)),
-        employment=sources.employment.filter(typed_bound(sources.employment, "ano")),
-        gdp=sources.gdp.filter(typed_bound(sources.gdp, "ano")),
-        population=sources.population.filter(typed_bound(sources.population, "ano")),
-        gini=sources.gini.filter(typed_bound(sources.gini, "ano")),
-        proficiency=sources.proficiency.filter(typed_bound(sources.proficiency, "ano")),
-        literacy=sources.literacy.filter(typed_bound(sources.literacy, "ano")),
+        payments_old=keep_payments(sources.payments_old),
+        payments_new=keep_payments(sources.payments_new),
+        payments_bpc=keep_payments(sources.payments_bpc),
+        employment=keep_plain(sources.employment, has_month=True),
+        gdp=keep_plain(sources.gdp, has_month=False),
+        population=keep_plain(sources.population, has_month=False),
+        gini=keep_plain(sources.gini, has_month=False),
+        proficiency=keep_plain(sources.proficiency, has_month=False),
+        literacy=keep_plain(sources.literacy, has_month=False),
     )
 
 

@@ -134,6 +134,28 @@ def benefits_monthly(beneficiaries: DataFrame) -> DataFrame:
     )
 
 
+def benefits_by_programme(registers: dict[str, DataFrame]) -> DataFrame:
+    """Distinct beneficiaries and total paid per municipality-month and programme.
+
+    ``registers`` maps a programme name to its payment register. The key rules
+    and identifier are those of :func:`beneficiary_payments`; a person paid
+    by two programmes in a month counts once in each. Aggregated in the same
+    two steps as :func:`benefits_monthly`, so hot municipalities spread out.
+    """
+    rows = stack(
+        [
+            beneficiary_payments(normalize_payments(df)).withColumn("programa", F.lit(name))
+            for name, df in registers.items()
+        ]
+    )
+    keys = [*MONTH_KEY, "programa"]
+    per_person = rows.groupBy(*keys, "beneficiario_id").agg(F.sum("valor_pago").alias("valor_pago"))
+    return per_person.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("quantidade_beneficiarios"),
+        F.sum("valor_pago").alias("valor_pago"),
+    )
+
+
 # --- employment ---------------------------------------------------------------
 
 

@@ -72,6 +72,26 @@ FROM ({BENEFICIARY_PAYMENTS_SQL}) b
 GROUP BY id_municipio, ano, mes
 """
 
+def _programme_rows(table: str, programme: str, text: bool) -> str:
+    body = _TEXT_PAYMENTS if text else _typed_payments(table)
+    return f"""
+    SELECT id_municipio, ano, mes, '{programme}' AS programa,
+           COALESCE(cpf_favorecido, nis_favorecido) AS beneficiario_id, valor_parcela AS valor_pago
+    FROM ({body}) p
+    WHERE id_municipio IS NOT NULL AND ano IS NOT NULL AND mes BETWEEN 1 AND 12
+      AND COALESCE(cpf_favorecido, nis_favorecido) IS NOT NULL"""
+
+
+PAYMENTS_BY_PROGRAMME_SQL = f"""
+SELECT id_municipio, ano, mes, programa,
+       CAST(COUNT(DISTINCT beneficiario_id) AS BIGINT) AS quantidade_beneficiarios,
+       SUM(valor_pago) AS valor_pago
+FROM ({_programme_rows('payments_old', 'bolsa_familia_antigo', True)}
+      UNION ALL {_programme_rows('payments_new', 'novo_bolsa_familia', False)}
+      UNION ALL {_programme_rows('payments_bpc', 'bpc', False)}) r
+GROUP BY id_municipio, ano, mes, programa
+"""
+
 EMPLOYMENT_MONTHLY_SQL = """
 SELECT CAST(id_municipio AS VARCHAR) AS id_municipio, CAST(ano AS BIGINT) AS ano,
        CAST(mes AS BIGINT) AS mes,
@@ -430,3 +450,15 @@ MISSING_AUDIT_CLEAN_TABLE_SQL = audit_sql(
 )
 
 CATALOG_SCAN_SQL = "SELECT * FROM payments_new"
+
+
+# Exact repeated rows per source table: a group of c identical rows adds c - 1.
+EXACT_REPEATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS tabela, CAST(COALESCE(SUM(c), 0) AS BIGINT) AS total_linhas,
+       CAST(COALESCE(SUM(c - 1), 0) AS BIGINT) AS linhas_repetidas,
+       CAST(COUNT(*) FILTER (c > 1) AS BIGINT) AS grupos_repetidos,
+       CAST(COALESCE(MAX(c), 0) AS BIGINT) AS maior_grupo
+FROM (SELECT COUNT(*) AS c FROM {table} GROUP BY ALL_COLUMNS) g"""
+    .replace("ALL_COLUMNS", ", ".join(f'"{c}"' for c, _ in cols))
+    for table, cols in SOURCE_TABLE_COLUMNS.items()
+)

@@ -13,6 +13,8 @@ CHECKED = {
     "union_payments": sql.UNION_PAYMENTS_SQL,
     "beneficiary_payments": sql.BENEFICIARY_PAYMENTS_SQL,
     "benefits_monthly": sql.BENEFITS_MONTHLY_SQL,
+    "payments_by_programme": sql.PAYMENTS_BY_PROGRAMME_SQL,
+    "exact_repeats": sql.EXACT_REPEATS_SQL,
     "employment_monthly": sql.EMPLOYMENT_MONTHLY_SQL,
     "gdp_per_capita": sql.GDP_PER_CAPITA_SQL,
     "gini_by_state": sql.GINI_BY_STATE_SQL,

@@ -24,6 +24,9 @@ def test_feature_table_plan(sources):
     # The December anchor reaches the typed job-movement scan as a pushed filter.
     employment_scan = [line for line in plan.splitlines() if "employment.parquet" in line][0]
     assert "EqualTo(mes,12)" in employment_scan
+    # So does the month of typed payments, on the reference and accrual columns.
+    payment_scan = [line for line in plan.splitlines() if "payments_new.parquet" in line][0]
+    assert "EqualTo(mes_referencia,12)" in payment_scan
     # Each large source is scanned once.
     for table in ("payments_new", "payments_old", "payments_bpc", "employment"):
         assert plan.count(f"{table}.parquet") == 1
