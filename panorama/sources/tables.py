@@ -145,6 +145,8 @@ def upsert_table(
     keys: Sequence[str],
     partition_by: str = "data_referencia",
     cluster_by: Sequence[str] = ("id_municipio",),
+    partitions: Sequence | None = None,
+    materialize: bool = True,
 ) -> None:
     """Upsert ``source`` into the stored table by ``keys``, never deleting.
 
@@ -152,15 +154,23 @@ def upsert_table(
     key. Matched keys take the source row (NULLs included), new keys are
     inserted, and every other row of the table stays as it is. Only the
     partitions present in the source are rewritten.
+
+    ``partitions`` may name the partition values the source touches when the
+    caller already knows them. By default the source is checkpointed first,
+    so it is computed once although it feeds both that list and the merge;
+    ``materialize=False`` skips this for a source that is already persisted.
     """
     spark = source.sparkSession
     if not table_exists(spark, path):
         raise TableMissingError(f"no stored table at {path} to upsert into")
-    work_dir(spark)
-    # Computed once: the source feeds both the list of touched partitions and the merge.
-    src = source.select(*schema.fieldNames()).checkpoint()
-    # The touched partition values: one per month in the source, a short list.
-    touched = [r[0] for r in src.select(partition_by).distinct().collect()]
+    src = source.select(*schema.fieldNames())
+    if materialize:
+        work_dir(spark)
+        src = src.checkpoint()
+    if partitions is None:
+        # The touched partition values: one per month in the source, a short list.
+        partitions = [r[0] for r in src.select(partition_by).distinct().collect()]
+    touched = list(partitions)
     if not touched:
         return
     current = read_stored(spark, path, schema).filter(F.col(partition_by).isin(touched))

@@ -190,10 +190,6 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn("data_referencia", month_start(F.col("ano"), F.col("mes")))
 
 
-def _months_of(df: DataFrame) -> list:
-    return [r[0] for r in df.select("data_referencia").distinct().collect()]
-
-
 def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     if not table_exists(spark, path):
         replace_table(spark.createDataFrame([], schema), path)
@@ -214,32 +210,40 @@ class PanelMaintainer:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+        updates = _dated(updates).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = self._apply(spark, _dated(updates))
+            # Which sources changed, and in which months: a short list.
+            months: dict[str, set] = {}
+            for row in updates.select("fonte", "data_referencia").distinct().collect():
+                months.setdefault(row["fonte"], set()).add(row["data_referencia"])
+            touched = self._apply(spark, updates, months)
             if self.maintain_features and touched is not None:
-                self._refresh_features(spark, touched)
+                all_months = set().union(*months.values())
+                self._refresh_features(spark, touched, sorted(all_months))
         finally:
             updates.unpersist()
 
-    def _apply(self, spark: SparkSession, updates: DataFrame) -> DataFrame | None:
+    def _apply(
+        self, spark: SparkSession, updates: DataFrame, months: dict[str, set]
+    ) -> DataFrame | None:
         t = self.tables
-        pay = updates.filter(F.col("fonte") == PAYMENTS)
-        jobs = updates.filter(F.col("fonte") == JOBS)
         touched_parts = []
 
-        if not pay.isEmpty():
+        if PAYMENTS in months:
+            pay = updates.filter(F.col("fonte") == PAYMENTS)
+            pay_months = sorted(months[PAYMENTS])
             upsert_table(
                 pay.select(*LEDGER_SCHEMA.fieldNames()),
                 t.ledger,
                 LEDGER_SCHEMA,
                 (*MONTH_KEY, "beneficiario_id"),
                 cluster_by=("id_municipio", "beneficiario_id"),
+                partitions=pay_months,
+                materialize=False,
             )
             keys = pay.select(*MONTH_KEY, "data_referencia").distinct()
-            months = _months_of(keys)
             ledger = read_stored(spark, t.ledger, LEDGER_SCHEMA).filter(
-                F.col("data_referencia").isin(months)
+                F.col("data_referencia").isin(pay_months)
             )
             recomputed = (
                 ledger.join(keys.select(*MONTH_KEY), list(MONTH_KEY), "left_semi")
@@ -249,10 +253,18 @@ class PanelMaintainer:
                     F.sum("valor_pago").alias("valor_pago"),
                 )
             )
-            upsert_table(recomputed, t.benefits, BENEFITS_SCHEMA, MONTH_KEY)
+            upsert_table(
+                recomputed,
+                t.benefits,
+                BENEFITS_SCHEMA,
+                MONTH_KEY,
+                partitions=pay_months,
+                materialize=False,
+            )
             touched_parts.append(keys)
 
-        if not jobs.isEmpty():
+        if JOBS in months:
+            jobs = updates.filter(F.col("fonte") == JOBS)
             monthly = jobs.select(
                 *MONTH_KEY,
                 F.col("saldo").alias("saldo_emprego"),
@@ -261,14 +273,24 @@ class PanelMaintainer:
                 ),
                 "data_referencia",
             )
-            upsert_table(monthly, t.employment, EMPLOYMENT_SCHEMA, MONTH_KEY)
+            upsert_table(
+                monthly,
+                t.employment,
+                EMPLOYMENT_SCHEMA,
+                MONTH_KEY,
+                partitions=sorted(months[JOBS]),
+                materialize=False,
+            )
             touched_parts.append(jobs.select(*MONTH_KEY, "data_referencia").distinct())
 
         return stack(touched_parts).distinct() if touched_parts else None
 
-    def _refresh_features(self, spark: SparkSession, touched: DataFrame) -> None:
+    def _refresh_features(self, spark: SparkSession, touched: DataFrame, months: list) -> None:
         t = self.tables
-        months = _months_of(touched)
+        if self.anchor_month is not None:
+            months = [m for m in months if m is not None and m.month == self.anchor_month]
+            if not months:
+                return
         keys = touched.select(*MONTH_KEY)
         benefits = read_stored(spark, t.benefits, BENEFITS_SCHEMA).filter(
             F.col("data_referencia").isin(months)
@@ -281,8 +303,6 @@ class PanelMaintainer:
             .join(keys, list(MONTH_KEY), "left_semi")
             .join(jobs.drop("data_referencia"), list(MONTH_KEY), "inner")
         )
-        if self.anchor_month is not None:
-            monthly = monthly.filter(F.col("mes") == F.lit(self.anchor_month))
         annual = spark.read.schema(ANNUAL_SCHEMA).parquet(t.annual)
         panel = monthly.join(annual, list(YEAR_KEY), "inner")
         rows = panel.select(
