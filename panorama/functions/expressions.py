@@ -148,4 +148,5 @@ def round_half_even(c: Column, digits: int = 2) -> Column:
 
 def percentage(count: Column, total: Column) -> Column:
     """``count / total * 100`` as a double, NULL for an empty total."""
-    return F.try_divide(count.cast("double"), F.when(total != F.lit(0), total.cast("double"))) * F.lit(100.0)
+    rows = F.when(total != F.lit(0), total.cast("double"))
+    return F.try_divide(count.cast("double"), rows) * F.lit(100.0)

@@ -51,45 +51,55 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three payment registers stacked in one typed relation, nothing filtered."""
     s = sources_for(spark, data_dir)
     return panels.union_payments([s.payments_old, s.payments_new, s.payments_bpc])
 
 
 def beneficiary_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid payment rows with one beneficiary identifier each."""
     return features.payment_rows(sources_for(spark, data_dir))
 
 
 def benefits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct beneficiaries and total paid per municipality-month, all programmes together."""
     return features.benefits_panel(sources_for(spark, data_dir))
 
 
 def employment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net formal job balance and mean salary per municipality-month."""
     return features.employment_panel(sources_for(spark, data_dir))
 
 
 def gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each GDP row paired with its municipality-year population rows, as GDP per inhabitant."""
     s = sources_for(spark, data_dir)
     return panels.gdp_per_capita(s.gdp, s.population)
 
 
 def gini_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state Gini table with a two-character zero-padded state code."""
     return panels.gini_by_state(sources_for(spark, data_dir).gini)
 
 
 def economy_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GDP per capita and the state Gini index per municipality-year."""
     return features.economy_panel(sources_for(spark, data_dir))
 
 
 def population_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest population per municipality-year, placed in December."""
     return panels.population_panel(sources_for(spark, data_dir).population)
 
 
 def education_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school score row with its state's literacy rate for the year."""
     s = sources_for(spark, data_dir)
     return panels.education_scores(s.proficiency, s.literacy)
 
 
 def education_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean school score and state literacy rate per municipality-year."""
     return features.education_panel(sources_for(spark, data_dir))
 
 
@@ -106,7 +116,10 @@ def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows per source table, to tell true repeats from equal payments."""
     tables = sources_for(spark, data_dir).tables()
     return stack(
-        [quality.exact_repeats(df).select(F.lit(name).alias("tabela"), "*") for name, df in tables.items()]
+        [
+            quality.exact_repeats(df).select(F.lit(name).alias("tabela"), "*")
+            for name, df in tables.items()
+        ]
     )
 
 
@@ -114,34 +127,42 @@ def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last month of the benefits, jobs and population panels."""
     return features.monthly_bounds(sources_for(spark, data_dir))
 
 
 def annual_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last year of the economy and education panels."""
     return features.annual_bounds(sources_for(spark, data_dir))
 
 
 def common_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one period that all five panels cover."""
     return features.panels_window(sources_for(spark, data_dir))
 
 
 def common_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality-months present in the benefits, jobs and population panels."""
     return features.monthly_common_keys(sources_for(spark, data_dir))
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benefits, jobs and population measures for each common municipality-month."""
     return features.monthly_panel(sources_for(spark, data_dir))
 
 
 def annual_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly panel with the annual economy and education measures attached."""
     return features.annual_join(sources_for(spark, data_dir))
 
 
 def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined panel rows inside the common window, with their first-of-month date."""
     return features.window_join(sources_for(spark, data_dir))
 
 
 def benefits_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiaries per 1,000 inhabitants where benefits and population meet."""
     return features.benefits_per_1000(sources_for(spark, data_dir))
 
 
@@ -151,18 +172,22 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_year_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with each year's population attached to every month."""
     return features.feature_table(sources_for(spark, data_dir), now=DEFAULT_NOW, anchor_month=None)
 
 
 def source_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows stored, kept and dropped by the build's key rules, per source table."""
     return features.source_key_rejects(sources_for(spark, data_dir))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows of the feature table and whether it is empty."""
     return features.row_count(feature_table(spark, data_dir))
 
 
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows dated on or after a cutoff 14 months before 2025-01-10."""
     return refresh.lookback_filter(feature_table(spark, data_dir), LOOKBACK_AS_OF, LOOKBACK_MONTHS)
 
 
@@ -170,26 +195,32 @@ def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count and share per column of the feature table."""
     return quality.null_audit(feature_table(spark, data_dir))
 
 
 def blank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank-text count and share per text column of the feature table."""
     return quality.blank_audit(feature_table(spark, data_dir))
 
 
 def missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing (NULL or blank) count and share per column of the feature table."""
     return quality.missing_audit(feature_table(spark, data_dir))
 
 
 def null_audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL audit of the nine source tables as stored, in one report."""
     return quality.audit_tables(sources_for(spark, data_dir).tables(), quality.null_audit)
 
 
 def blank_audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank-text audit of the nine source tables as stored, in one report."""
     return quality.audit_tables(sources_for(spark, data_dir).tables(), quality.blank_audit)
 
 
 def missing_audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-value audit of the nine source tables as stored, in one report."""
     return quality.audit_tables(sources_for(spark, data_dir).tables(), quality.missing_audit)
 
 
@@ -197,14 +228,19 @@ def missing_audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return median_report(spark, approximate_medians(feature_table(spark, data_dir), NUMERIC_MEASURES))
+    """Approximate median of each numeric feature measure."""
+    values = approximate_medians(feature_table(spark, data_dir), NUMERIC_MEASURES)
+    return median_report(spark, values)
 
 
 def column_medians_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return median_report(spark, exact_lower_medians(feature_table(spark, data_dir), NUMERIC_MEASURES))
+    """Exact lower median of each numeric feature measure."""
+    values = exact_lower_medians(feature_table(spark, data_dir), NUMERIC_MEASURES)
+    return median_report(spark, values)
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with NULL measures filled by approximate global medians."""
     work_dir(spark)
     # Cut the lineage once so the medians and the fill read the same built rows.
     table = feature_table(spark, data_dir).checkpoint()
@@ -218,20 +254,24 @@ def _stored_feature_table(spark: SparkSession, data_dir: str, now: datetime = DE
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feature table cleaned into a second stored table, read back."""
     stored = _stored_feature_table(spark, data_dir)
     return refresh.clean_table(spark, stored, fresh_location(spark, "clean_table"))
 
 
 def clean_table_exact_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As clean_table, filling with exact lower medians for reproducible output."""
     stored = _stored_feature_table(spark, data_dir)
     return refresh.clean_table(spark, stored, fresh_location(spark, "clean_table"), exact=True)
 
 
 def missing_audit_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-value audit of the cleaned table: only all-NULL measures remain."""
     return quality.missing_audit(clean_table(spark, data_dir))
 
 
 def validate_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three audits of the stored feature table, then the cleaned table, read back."""
     stored = _stored_feature_table(spark, data_dir)
     reports = fresh_location(spark, "feature_table_reports")
     return refresh.validate_and_clean(
@@ -243,21 +283,25 @@ def validate_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild into a stored target, read back."""
     target = _stored_feature_table(spark, data_dir)
     return refresh.read_feature_table(spark, target)
 
 
 def feature_table_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatic refresh of a target that does not exist yet: a full build."""
     target = fresh_location(spark, "feature_table")
     refresh.refresh(catalog_for(spark, data_dir), target, mode="auto", now=DEFAULT_NOW)
     return refresh.read_feature_table(spark, target)
 
 
 def feature_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most recent rows of the stored feature table."""
     return refresh.preview(spark, _stored_feature_table(spark, data_dir))
 
 
 def feature_table_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table exported to CSV and read back."""
     table = refresh.read_feature_table(spark, _stored_feature_table(spark, data_dir))
     path = fresh_location(spark, "feature_table_csv")
     export_csv(table, path, columns=FEATURE_COLUMNS)
@@ -265,6 +309,7 @@ def feature_table_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild, CSV export, and the stored table read back."""
     return refresh.build_and_export(
         catalog_for(spark, data_dir),
         fresh_location(spark, "feature_table"),
@@ -274,6 +319,7 @@ def build_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature columns of the stored table exported to CSV, capped at 100 rows."""
     stored = _stored_feature_table(spark, data_dir)
     table = read_stored(spark, stored, FEATURE_SCHEMA)
     path = fresh_location(spark, "feature_table_csv")

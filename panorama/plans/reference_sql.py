@@ -373,7 +373,8 @@ def audit_sql(kind: str, relation: str, columns: list[tuple[str, bool]], top_n:
         else:
             pred = f"{c} IS NULL" + (" OR " + blank.format(c=c) if is_text else "")
         parts.append(
-            f"SELECT '{name}' AS coluna, COUNT(*) FILTER ({pred}) AS n, COUNT(*) AS total FROM {relation} r"
+            f"SELECT '{name}' AS coluna, COUNT(*) FILTER ({pred}) AS n, "
+            f"COUNT(*) AS total FROM {relation} r"
         )
     if not parts:
         return (

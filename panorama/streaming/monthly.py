@@ -68,7 +68,12 @@ _KEY_FIELDS = [
 _DATE = StructField("data_referencia", DateType())
 
 LEDGER_SCHEMA = StructType(
-    [*_KEY_FIELDS, StructField("beneficiario_id", StringType()), StructField("valor_pago", DoubleType()), _DATE]
+    [
+        *_KEY_FIELDS,
+        StructField("beneficiario_id", StringType()),
+        StructField("valor_pago", DoubleType()),
+        _DATE,
+    ]
 )
 BENEFITS_SCHEMA = StructType(
     [
@@ -335,7 +340,11 @@ def store_annual_panels(spark: SparkSession, tables: StreamTables, sources: Feat
         return
     annual = (
         population_annual(sources.population)
-        .join(economy_annual(sources.gdp, sources.population, sources.gini), list(YEAR_KEY), "inner")
+        .join(
+            economy_annual(sources.gdp, sources.population, sources.gini),
+            list(YEAR_KEY),
+            "inner",
+        )
         .join(education_annual(sources.proficiency, sources.literacy), list(YEAR_KEY), "inner")
     )
     annual.select(*ANNUAL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(tables.annual)

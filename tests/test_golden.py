@@ -107,3 +107,30 @@ def test_from_year_restriction_keeps_later_rows(sources):
     full = features.feature_table(sources, now=NOW)
     recent = features.feature_table(sources, now=NOW, from_year=2021)
     assert _rows(recent) == {r for r in _rows(full) if r[1].year >= 2021}
+
+
+def test_mean_score_repeats_scores_paired_with_repeated_rates(spark):
+    from panorama.plans.panels import education_annual
+
+    scores = spark.createDataFrame(
+        [("M", "X", 2020, 100.0), ("M", "Y", 2020, 400.0)],
+        "id_municipio string, sigla_uf string, ano long, proficiencia double",
+    )
+    rates = spark.createDataFrame(
+        [("X", 2020, 90.0), ("X", 2020, 91.0), ("Y", 2020, 80.0)],
+        "sigla_uf string, ano long, taxa_alfabetizacao double",
+    )
+    row = education_annual(scores, rates).first()
+    assert (row.proficiencia_media, row.taxa_alfabetizacao) == (200.0, 91.0)
+
+
+def test_window_is_null_when_all_annual_panels_are_empty(spark, sources):
+    from panorama.sources.catalog import empty_like
+
+    empty = sources.with_tables(
+        gdp=empty_like(sources.gdp), proficiency=empty_like(sources.proficiency)
+    )
+    bounds = {r.panel: (r.min_ano, r.max_ano) for r in features.annual_bounds(empty).collect()}
+    assert bounds == {"economy": (None, None), "education": (None, None)}
+    row = features.panels_window(empty).first()
+    assert (row.data_inicio, row.data_fim) == (None, None)
