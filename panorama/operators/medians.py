@@ -7,12 +7,11 @@ Two flavours:
   ``n / accuracy`` of the middle.
 * exact lower median: the smallest value ``v`` with at least half of the
   non-NULL values ``<= v``. It is computed without collecting a column into
-  one task: a first aggregate takes the count and a narrow quantile band around
-  the middle from the same sketch, a second counts the values below the band
-  and builds a histogram of the distinct values inside it. The band holds a
-  small, accuracy-bounded share of the values, so only that histogram reaches
-  the driver. If a band ever misses the middle it is widened and the second
-  pass repeated.
+  one task: a quantile sketch brackets the middle in a narrow band, one pass
+  counts the values below and inside the band, and only a histogram of the
+  band's distinct values reaches the driver. A band with too many distinct
+  values is narrowed with a sketch of its own values first, so the driver's
+  share stays bounded at any table size.
 
 Both return one row; imputation reads that row once and fills NULLs with
 literals, so the table itself is scanned once more and never joined.
@@ -35,8 +34,12 @@ MEDIAN_REPORT_SCHEMA = StructType(
 
 # Relative rank accuracy of the approximate median (error about n / accuracy).
 APPROX_ACCURACY = 10_000
-# Sketch accuracy used to bracket the exact median; the band holds ~8n/accuracy values.
+# Sketch accuracy used to bracket the exact median; a band holds ~8n/accuracy values.
 BRACKET_ACCURACY = 100_000
+# Most distinct values of a band that are read to the driver as a histogram.
+MAX_BAND_VALUES = 100_000
+# Most passes over the band before giving up (each narrows it by ~accuracy/8).
+MAX_ROUNDS = 8
 
 
 def _c(name: str):
@@ -56,104 +59,135 @@ def approximate_medians(
 
 
 def exact_lower_medians(
-    df: DataFrame, columns: Sequence[str], accuracy: int = BRACKET_ACCURACY
+    df: DataFrame,
+    columns: Sequence[str],
+    accuracy: int = BRACKET_ACCURACY,
+    max_band_values: int = MAX_BAND_VALUES,
 ) -> dict[str, object]:
-    """Exact lower median of each column (NULL when it has no value)."""
+    """Exact lower median of each column (NULL when it has no value).
+
+    For each column the target is the ``k``-th smallest non-NULL value with
+    ``k = ceil(n / 2)``. A quantile sketch gives a narrow band of values
+    around it; one pass counts the values below each band, the values inside
+    and (approximately) the distinct values inside. A band with few distinct
+    values is read as a histogram and the answer is found by counting up to
+    ``k``; a band with too many is narrowed with a new sketch over its own
+    values. Nothing larger than ``max_band_values`` distinct values ever
+    reaches the driver.
+    """
     if not columns:
         return {}
-    # Two or three passes follow: read the needed columns once and cut the lineage.
+    # Several passes follow: read the needed columns once and cut the lineage.
     work_dir(df.sparkSession)
     df = df.select(*[_c(c) for c in columns]).checkpoint()
-    delta = 4.0 / accuracy
-    first = df.agg(
-        *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-        *[
-            F.percentile_approx(_c(c), [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy)
-            .alias(f"q{i}")
-            for i, c in enumerate(columns)
-        ],
-    ).first()
-    result: dict[str, object] = {}
-    pending: dict[int, tuple[int, object, object]] = {}
-    for i, c in enumerate(columns):
-        n = first[f"n{i}"]
-        if n == 0:
-            result[c] = None
-            continue
-        lo, hi = first[f"q{i}"]
-        pending[i] = (math.ceil(n / 2), lo, hi)
-
-    widen = 0
-    while pending:
-        found = _select_in_bands(df, columns, pending)
-        retry: dict[int, tuple[int, object, object]] = {}
-        for i, value in found.items():
-            if value is _MISSED:
-                retry[i] = pending[i]
+    counts = df.agg(*[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    result: dict[str, object] = {c: None for c in columns}
+    targets = {i: math.ceil(counts[f"n{i}"] / 2) for i in range(len(columns)) if counts[f"n{i}"]}
+    fractions = {i: 0.5 for i in targets}
+    bands = _sketch_bands(df, columns, fractions, {}, accuracy)
+    for _ in range(MAX_ROUNDS):
+        if not targets:
+            return result
+        below, inside, distinct = _band_counts(df, columns, bands)
+        readable: dict[int, tuple[object, object, int]] = {}
+        narrow: dict[int, float] = {}
+        for i, k in targets.items():
+            lo, hi = bands[i]
+            if not below[i] < k <= below[i] + inside[i]:
+                # The sketch missed the target: fall back to the whole range.
+                bands[i] = (None, None)
+                narrow[i] = k / counts[f"n{i}"]
+            elif lo == hi or distinct[i] <= max_band_values:
+                readable[i] = (lo, hi, k - below[i])
             else:
-                result[columns[i]] = value
-        if not retry:
-            break
-        widen += 1
-        # A band missed the middle: widen it to the whole column range, then stop.
-        bounds = df.agg(
-            *[F.min(_c(columns[i])).alias(f"lo{i}") for i in retry],
-            *[F.max(_c(columns[i])).alias(f"hi{i}") for i in retry],
-        ).first()
-        pending = {i: (retry[i][0], bounds[f"lo{i}"], bounds[f"hi{i}"]) for i in retry}
-        if widen > 1:
-            raise RuntimeError("exact median band did not contain the middle value")
-    return {c: result.get(c) for c in columns}
-
-
-_MISSED = object()
-
-
-def _select_in_bands(
-    df: DataFrame, columns: Sequence[str], pending: dict[int, tuple[int, object, object]]
-) -> dict[int, object]:
-    """For each pending column, the k-th smallest value if it lies in its band.
-
-    One pass: every value below its column's band adds to that column's
-    "below" count, every value inside it to a histogram of distinct values.
-    Both are grouped counts, so the pass shuffles one partial row per group.
+                narrow[i] = (k - below[i]) / inside[i]
+        for i, value in _kth_in_bands(df, columns, readable).items():
+            result[columns[i]] = value
+            del targets[i]
+        if narrow:
+            within = {i: bands[i] for i in narrow if bands[i] != (None, None)}
+            bands.update(_sketch_bands(df, columns, narrow, within, accuracy))
+    raise RuntimeError("exact median did not converge")
+
+
+def _sketch_bands(
+    df: DataFrame,
+    columns: Sequence[str],
+    fractions: dict[int, float],
+    within: dict[int, tuple[object, object]],
+    accuracy: int,
+) -> dict[int, tuple[object, object]]:
+    """A value band around the given rank fraction of each column, from one aggregate.
+
+    With ``within``, the sketch only sees the column's values inside that band.
     """
+    if not fractions:
+        return {}
+    delta = 4.0 / accuracy
+    aggs = []
+    for i, f in fractions.items():
+        value = _c(columns[i])
+        if i in within:
+            lo, hi = within[i]
+            value = F.when(value.between(F.lit(lo), F.lit(hi)), value)
+        points = [max(0.0, f - delta), min(1.0, f + delta)]
+        aggs.append(F.percentile_approx(value, points, accuracy).alias(f"q{i}"))
+    row = df.agg(*aggs).first()
+    return {i: tuple(row[f"q{i}"]) for i in fractions}
+
+
+def _band_counts(df: DataFrame, columns: Sequence[str], bands: dict[int, tuple[object, object]]):
+    """Per column: values below its band, values inside, and distinct values inside."""
+    aggs = []
+    for i, (lo, hi) in bands.items():
+        value = _c(columns[i])
+        if lo is None:
+            below = F.lit(False)
+            inside = value.isNotNull()
+        else:
+            below = value < F.lit(lo)
+            inside = value.between(F.lit(lo), F.lit(hi))
+        aggs += [
+            F.count_if(below).alias(f"b{i}"),
+            F.count_if(inside).alias(f"s{i}"),
+            F.approx_count_distinct(F.when(inside, value)).alias(f"d{i}"),
+        ]
+    row = df.agg(*aggs).first()
+    return (
+        {i: row[f"b{i}"] for i in bands},
+        {i: row[f"s{i}"] for i in bands},
+        {i: row[f"d{i}"] for i in bands},
+    )
+
+
+def _kth_in_bands(
+    df: DataFrame, columns: Sequence[str], readable: dict[int, tuple[object, object, int]]
+) -> dict[int, object]:
+    """The ``r``-th smallest value inside each band, from a histogram of its distinct values."""
+    if not readable:
+        return {}
     entries = []
-    for i, (_, lo, hi) in pending.items():
+    for i, (lo, hi, _) in readable.items():
         value = _c(columns[i])
-        entries.append(
-            F.when(
-                value < F.lit(lo),
-                F.struct(F.lit(i).alias("i"), F.lit(None).cast("double").alias("v")),
-            ).when(
-                value <= F.lit(hi),
-                F.struct(F.lit(i).alias("i"), value.cast("double").alias("v")),
-            )
-        )
-    counts = (
+        inside = value.isNotNull() if lo is None else value.between(F.lit(lo), F.lit(hi))
+        entries.append(F.when(inside, F.struct(F.lit(i).alias("i"), value.cast("double").alias("v"))))
+    histogram = (
         df.select(F.explode(F.array(*entries)).alias("e"))
         .filter(F.col("e").isNotNull())
         .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    below = {i: 0 for i in pending}
-    histogram: dict[int, list[tuple[float, int]]] = {i: [] for i in pending}
-    for row in counts.collect():
-        if row["v"] is None:
-            below[row["i"]] = row["cnt"]
-        else:
-            histogram[row["i"]].append((row["v"], row["cnt"]))
-    found: dict[int, object] = {}
-    for i, (k, _, _) in pending.items():
-        seen = below[i]
-        answer = _MISSED
-        if seen < k:
-            for v, cnt in sorted(histogram[i]):
-                seen += cnt
-                if seen >= k:
-                    answer = v
-                    break
-        found[i] = answer
+    values: dict[int, list[tuple[float, int]]] = {i: [] for i in readable}
+    for row in histogram.collect():
+        values[row["i"]].append((row["v"], row["cnt"]))
+    found = {}
+    for i, (_, _, rank) in readable.items():
+        seen = 0
+        for v, cnt in sorted(values[i]):
+            seen += cnt
+            if seen >= rank:
+                found[i] = v
+                break
     return found
 
 

@@ -60,3 +60,20 @@ def test_no_non_null_value_changes(spark):
     after = [r.x for r in out.collect()]
     assert all(b == a for b, a in zip(before, after) if b is not None)
     assert all(a is not None for a in after)
+
+
+def test_exact_median_narrows_a_wide_band_before_reading_it(spark):
+    values = [float(i * 37 % 10007) for i in range(20000)] + [None] * 7
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_lower_medians(df, ["x"], accuracy=100, max_band_values=10)["x"]
+    assert got == brute_lower_median(values)
+
+
+def test_exact_medians_of_several_columns_at_once(spark):
+    rows = [(i, float(i % 7), None if i % 3 else "a") for i in range(101)]
+    df = spark.createDataFrame(rows, "a long, b double, c string")
+    got = exact_lower_medians(df, ["a", "b"])
+    assert got == {
+        "a": brute_lower_median([r[0] for r in rows]),
+        "b": brute_lower_median([r[1] for r in rows]),
+    }
