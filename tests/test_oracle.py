@@ -94,3 +94,18 @@ def test_preview_and_capped_export(spark, data_root, folder):
     capped = jobs.export_csv_capped(spark, path).collect()
     assert len(capped) == min(jobs.EXPORT_MAX_ROWS, len(table))
     assert {tuple(r) for r in capped} <= table
+
+
+@pytest.mark.parametrize(
+    "name", ["union_payments", "feature_table", "missing_audit_sources", "column_medians_exact"]
+)
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, name):
+    path = os.path.join(data_root, "odd")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false" if previous == "true" else "true")
+    try:
+        got = getattr(jobs, name)(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    expected = duck(path).execute(CHECKED[name]).fetchall()
+    assert_same_rows(got, expected)
