@@ -69,21 +69,37 @@ def safe_double(c: Column | str, source_type: DataType | None = None) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
+# The white-space characters one by one, for a set-membership test.
+_WHITESPACE_CHARS = list(WHITESPACE)
+
+
+def _has_edge_whitespace(text: Column) -> Column:
+    """True when the first or last character is white space.
+
+    Nearly all values have none, and for them trimming is the identity; this
+    hash-set test is several times cheaper than trimming every value.
+    """
+    return F.left(text, F.lit(1)).isin(_WHITESPACE_CHARS) | F.right(text, F.lit(1)).isin(
+        _WHITESPACE_CHARS
+    )
+
+
 def trim_whitespace(c: Column | str) -> Column:
     """Remove the 25 Unicode white-space characters from both ends."""
-    return F.btrim(_as_column(c).cast("string"), F.lit(WHITESPACE))
+    text = _as_column(c).cast("string")
+    return F.when(_has_edge_whitespace(text), F.btrim(text, F.lit(WHITESPACE))).otherwise(text)
 
 
 def blank_to_null(c: Column | str) -> Column:
     """Text trimmed of white space, NULL when nothing is left."""
-    trimmed = trim_whitespace(c)
-    return F.when(trimmed != F.lit(""), trimmed)
+    return F.nullif(trim_whitespace(c), F.lit(""))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty after trimming; NULL text is not blank."""
-    col = _as_column(c)
-    return col.isNotNull() & (trim_whitespace(col) == F.lit(""))
+    text = _as_column(c).cast("string")
+    trimmed_empty = _has_edge_whitespace(text) & (F.btrim(text, F.lit(WHITESPACE)) == F.lit(""))
+    return text.isNotNull() & F.coalesce((text == F.lit("")) | trimmed_empty, F.lit(False))
 
 
 def safe_ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:
