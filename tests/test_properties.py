@@ -16,7 +16,7 @@ from panorama.sources.tables import read_stored, replace_table, upsert_table
 
 TEXT = st.one_of(
     st.none(),
-    st.sampled_from(["", " ", "\t", "\u3000", "a", " a ", " b", "a b"]),
+    st.sampled_from(["", " ", "\t", "\u3000", "a", " a ", "\u00a0b", "a b"]),
 )
 
 
