@@ -10,6 +10,7 @@ apply are pushed down into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 
@@ -33,6 +34,29 @@ class CatalogError(KeyError):
     """A category or logical name that the catalog does not hold."""
 
 
+def catalog_from_json(text: str) -> dict[str, dict[str, str]]:
+    """A catalog mapping from JSON text.
+
+    Each entry is either a table name or an object with a ``table`` field and
+    an optional ``dataset`` field, which becomes a ``dataset.table`` name in
+    the session catalog. Other fields of an entry are ignored.
+    """
+    raw = json.loads(text)
+    mapping: dict[str, dict[str, str]] = {}
+    for category, names in raw.items():
+        mapping[category] = {}
+        for name, entry in names.items():
+            if isinstance(entry, str):
+                mapping[category][name] = entry
+            elif isinstance(entry, dict) and "table" in entry:
+                dataset = entry.get("dataset")
+                table = entry["table"]
+                mapping[category][name] = f"{dataset}.{table}" if dataset else table
+            else:
+                raise CatalogError(f"catalog entry {category}/{name} names no table")
+    return mapping
+
+
 @dataclass(frozen=True)
 class SourceCatalog:
     """Resolves ``(category, name)`` to a table and reads it."""
@@ -59,6 +83,7 @@ class SourceCatalog:
         return f"{self.root.rstrip('/')}/{table}.{self.file_format}"
 
     def read_table(self, table: str) -> DataFrame:
+        """A name under the root folder, a path, or (without a root) a session-catalog table."""
         if self.root is None and "/" not in table:
             return self.spark.table(table)
         return self.spark.read.format(self.file_format).load(self.location(table))

@@ -165,3 +165,18 @@ def test_clean_table_drops_invalid_keys_after_taking_medians(spark, scratch):
 )
 def test_lookback_cutoff(as_of, months, expected):
     assert refresh.lookback_cutoff(as_of, months) == expected
+
+
+def test_catalog_from_json_reads_table_entries(spark, scratch):
+    from panorama.sources.catalog import catalog_from_json
+
+    mapping = catalog_from_json(
+        '{"pib": {"gini": {"dataset": "ibge", "table": "gini_uf", "output": "x"},'
+        ' "municipio": "gdp"}}'
+    )
+    assert mapping == {"pib": {"gini": "ibge.gini_uf", "municipio": "gdp"}}
+    with pytest.raises(CatalogError):
+        catalog_from_json('{"pib": {"gini": {"dataset": "ibge"}}}')
+    spark.createDataFrame([(1,)], "x long").createOrReplaceTempView("gini_view")
+    catalog = SourceCatalog(spark, mapping={"pib": {"gini": "gini_view"}})
+    assert catalog.read("pib", "gini").count() == 1
