@@ -336,7 +336,7 @@ def restrict_sources(
     ones, so each test is written on both raw columns the same way.
     """
 
-    def tests(df: DataFrame, year: str, mon: str | None) -> list:
+    def tests(year: str, mon: str | None) -> list:
         out = []
         if from_year is not None:
             out.append((year, lambda c: c >= F.lit(from_year)))
@@ -346,13 +346,13 @@ def restrict_sources(
 
     def keep_plain(df: DataFrame, has_month: bool) -> DataFrame:
         cond = F.lit(True)
-        for column, test in tests(df, "ano", "mes" if has_month else None):
+        for column, test in tests("ano", "mes" if has_month else None):
             cond = cond & test(parsed_long(df, column))
         return df.filter(cond)
 
     def keep_payments(df: DataFrame) -> DataFrame:
         cond = F.lit(True)
-        for column, test in tests(df, "ano", "mes"):
+        for column, test in tests("ano", "mes"):
             ref, comp = f"{column}_referencia", f"{column}_competencia"
             chosen = test(parsed_long(df, ref)) | (
                 F.col(ref).isNull() & test(parsed_long(df, comp))
