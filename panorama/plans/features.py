@@ -142,12 +142,31 @@ def education_panel(sources: FeatureSources) -> DataFrame:
     return education_annual(sources.proficiency, sources.literacy)
 
 
+def anchored_panels(
+    sources: FeatureSources, anchor_month: int | None = 12
+) -> tuple[DataFrame, DataFrame]:
+    """The benefits and jobs panels, restricted to the anchor month when there is one.
+
+    Only the anchor month can meet the population panel. Saying so on the
+    sources and on both panels lets Catalyst push the month test below the
+    aggregations and, for typed sources, into the Parquet scans; left to
+    itself it infers the test for one side of the join only.
+    """
+    if anchor_month is None:
+        return benefits_panel(sources), employment_panel(sources)
+    restricted = restrict_sources(sources, month=anchor_month)
+    in_anchor = F.col("mes") == F.lit(anchor_month)
+    return (
+        benefits_panel(restricted).filter(in_anchor),
+        employment_panel(restricted).filter(in_anchor),
+    )
+
+
 def monthly_panel(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
     """Benefits, jobs and population for each municipality-month present in all three."""
-    joined = (
-        benefits_panel(sources)
-        .join(employment_panel(sources), list(MONTH_KEY), "inner")
-        .join(population_panel(sources.population, anchor_month), list(MONTH_KEY), "inner")
+    benefits, jobs = anchored_panels(sources, anchor_month)
+    joined = benefits.join(jobs, list(MONTH_KEY), "inner").join(
+        population_panel(sources.population, anchor_month), list(MONTH_KEY), "inner"
     )
     return joined.select(
         *MONTH_KEY,
@@ -161,13 +180,8 @@ def monthly_panel(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
 
 def monthly_common_keys(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
     """Municipality-months present in the benefits, jobs and population panels."""
-    return common_keys(
-        [
-            benefits_panel(sources),
-            employment_panel(sources),
-            population_panel(sources.population, anchor_month),
-        ]
-    )
+    benefits, jobs = anchored_panels(sources, anchor_month)
+    return common_keys([benefits, jobs, population_panel(sources.population, anchor_month)])
 
 
 def annual_join(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
@@ -190,7 +204,8 @@ def annual_join(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
 
 def benefits_per_1000(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
     """Beneficiaries per 1,000 inhabitants where both benefits and population exist."""
-    joined = benefits_panel(sources).join(
+    benefits, _ = anchored_panels(sources, anchor_month)
+    joined = benefits.join(
         population_panel(sources.population, anchor_month), list(MONTH_KEY), "inner"
     )
     return joined.select(
@@ -295,17 +310,9 @@ def feature_table(
     rows of its own year. The anchor month restricts the monthly sources the
     same way, since no other month can meet the population panel.
     """
-    sources = restrict_sources(sources, from_year=from_year, month=anchor_month)
+    sources = restrict_sources(sources, from_year=from_year)
     annual = economy_panel(sources).join(education_panel(sources), list(YEAR_KEY), "inner")
-    benefits = benefits_panel(sources)
-    jobs = employment_panel(sources)
-    if anchor_month is not None:
-        # Only the anchor month can meet the population panel; saying so on both
-        # monthly panels lets Catalyst push the month test below their
-        # aggregations and, for typed sources, into the Parquet scan.
-        in_anchor = F.col("mes") == F.lit(anchor_month)
-        benefits = benefits.filter(in_anchor)
-        jobs = jobs.filter(in_anchor)
+    benefits, jobs = anchored_panels(sources, anchor_month)
     monthly = benefits.join(jobs, list(MONTH_KEY), "inner")
     if anchor_month is None:
         annual = annual.join(population_annual(sources.population), list(YEAR_KEY), "inner")
