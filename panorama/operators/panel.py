@@ -36,13 +36,7 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def valid_keys(
-    df: DataFrame,
-    not_null: Sequence[str] = YEAR_KEY,
-    month: str | None = None,
-    extra: Column | None = None,
-) -> DataFrame:
-    """Keep rows whose key columns are present and, if given, whose month is 1-12."""
+def _key_condition(not_null: Sequence[str], month: str | None, extra: Column | None) -> Column:
     cond = F.lit(True)
     for c in not_null:
         cond = cond & F.col(c).isNotNull()
@@ -50,21 +44,24 @@ def valid_keys(
         cond = cond & F.col(month).between(1, 12)
     if extra is not None:
         cond = cond & extra
-    return df.filter(cond)
+    return cond
+
+
+def valid_keys(
+    df: DataFrame,
+    not_null: Sequence[str] = YEAR_KEY,
+    month: str | None = None,
+    extra: Column | None = None,
+) -> DataFrame:
+    """Keep rows whose key columns are present and, if given, whose month is 1-12."""
+    return df.filter(_key_condition(not_null, month, extra))
 
 
 def valid_key_rule(
     not_null: Sequence[str] = YEAR_KEY, month: str | None = None, extra: Column | None = None
 ) -> Column:
-    """The predicate of :func:`valid_keys`, for counting instead of filtering."""
-    cond = F.lit(True)
-    for c in not_null:
-        cond = cond & F.col(c).isNotNull()
-    if month is not None:
-        cond = cond & F.col(month).between(1, 12)
-    if extra is not None:
-        cond = cond & extra
-    return F.coalesce(cond, F.lit(False))
+    """The predicate of :func:`valid_keys` as a never-NULL boolean, for counting."""
+    return F.coalesce(_key_condition(not_null, month, extra), F.lit(False))
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
