@@ -80,11 +80,13 @@ def exact_lower_medians(
     # Several passes follow: read the needed columns once and cut the lineage.
     work_dir(df.sparkSession)
     df = df.select(*[_c(c) for c in columns]).checkpoint()
-    counts = df.agg(*[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    # One pass: the count of each column and a first band around its middle.
+    counts, bands = _sketch_bands(
+        df, columns, {i: 0.5 for i in range(len(columns))}, {}, accuracy, with_counts=True
+    )
     result: dict[str, object] = {c: None for c in columns}
-    targets = {i: math.ceil(counts[f"n{i}"] / 2) for i in range(len(columns)) if counts[f"n{i}"]}
-    fractions = {i: 0.5 for i in targets}
-    bands = _sketch_bands(df, columns, fractions, {}, accuracy)
+    targets = {i: math.ceil(n / 2) for i, n in counts.items() if n}
+    bands = {i: bands[i] for i in targets}
     for _ in range(MAX_ROUNDS):
         if not targets:
             return result
@@ -96,7 +98,7 @@ def exact_lower_medians(
             if not below[i] < k <= below[i] + inside[i]:
                 # The sketch missed the target: fall back to the whole range.
                 bands[i] = (None, None)
-                narrow[i] = k / counts[f"n{i}"]
+                narrow[i] = k / counts[i]
             elif lo == hi or distinct[i] <= max_band_values:
                 readable[i] = (lo, hi, k - below[i])
             else:
@@ -116,15 +118,20 @@ def _sketch_bands(
     fractions: dict[int, float],
     within: dict[int, tuple[object, object]],
     accuracy: int,
-) -> dict[int, tuple[object, object]]:
+    with_counts: bool = False,
+):
     """A value band around the given rank fraction of each column, from one aggregate.
 
     With ``within``, the sketch only sees the column's values inside that band.
+    With ``with_counts``, the same pass also counts each column's values and
+    the result is ``(counts, bands)``.
     """
     if not fractions:
-        return {}
+        return ({}, {}) if with_counts else {}
     delta = 4.0 / accuracy
     aggs = []
+    if with_counts:
+        aggs += [F.count(_c(columns[i])).alias(f"n{i}") for i in fractions]
     for i, f in fractions.items():
         value = _c(columns[i])
         if i in within:
@@ -133,7 +140,10 @@ def _sketch_bands(
         points = [max(0.0, f - delta), min(1.0, f + delta)]
         aggs.append(F.percentile_approx(value, points, accuracy).alias(f"q{i}"))
     row = df.agg(*aggs).first()
-    return {i: tuple(row[f"q{i}"]) for i in fractions}
+    bands = {i: tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None) for i in fractions}
+    if with_counts:
+        return {i: row[f"n{i}"] for i in fractions}, bands
+    return bands
 
 
 def _band_counts(df: DataFrame, columns: Sequence[str], bands: dict[int, tuple[object, object]]):
