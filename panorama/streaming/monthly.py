@@ -27,6 +27,7 @@ any input twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -125,6 +126,7 @@ class StreamTables:
 
     @property
     def annual(self) -> str:
+        """Parent of the annual-panel folders, one per query start."""
         return f"{self.root}/annual_panels"
 
     @property
@@ -206,11 +208,13 @@ class PanelMaintainer:
     def __init__(
         self,
         tables: StreamTables,
-        maintain_features: bool = False,
+        annual_folder: str | None = None,
         anchor_month: int | None = 12,
     ):
         self.tables = tables
-        self.maintain_features = maintain_features
+        # Feature rows are maintained when the stored annual panels are given.
+        self.annual_folder = annual_folder
+        self.maintain_features = annual_folder is not None
         self.anchor_month = anchor_month
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
@@ -308,7 +312,7 @@ class PanelMaintainer:
             .join(keys, list(MONTH_KEY), "left_semi")
             .join(jobs.drop("data_referencia"), list(MONTH_KEY), "inner")
         )
-        annual = spark.read.schema(ANNUAL_SCHEMA).parquet(t.annual)
+        annual = spark.read.schema(ANNUAL_SCHEMA).parquet(self.annual_folder)
         panel = monthly.join(annual, list(YEAR_KEY), "inner")
         rows = panel.select(
             *MONTH_KEY,
@@ -330,14 +334,14 @@ class PanelMaintainer:
         upsert_table(rows, t.features, FEATURE_SCHEMA, MONTH_KEY)
 
 
-def store_annual_panels(spark: SparkSession, tables: StreamTables, sources: FeatureSources) -> None:
-    """Store the annual panels (population, economy, education) once per refresh folder.
+def store_annual_panels(spark: SparkSession, tables: StreamTables, sources: FeatureSources) -> str:
+    """Store the annual panels (population, economy, education); returns their folder.
 
-    They come from tables that are read as given, so computing them once and
-    reading the stored copy in every micro-batch keeps each batch small.
+    They come from tables that are read as given, so they are computed once
+    when the query starts, into a new folder, and every micro-batch reads the
+    stored copy. A restart recomputes them, picking up changed annual tables.
     """
-    if table_exists(spark, tables.annual):
-        return
+    folder = f"{tables.annual}/{uuid.uuid4().hex}"
     annual = (
         population_annual(sources.population)
         .join(
@@ -347,7 +351,8 @@ def store_annual_panels(spark: SparkSession, tables: StreamTables, sources: Feat
         )
         .join(education_annual(sources.proficiency, sources.literacy), list(YEAR_KEY), "inner")
     )
-    annual.select(*ANNUAL_SCHEMA.fieldNames()).write.mode("overwrite").parquet(tables.annual)
+    annual.select(*ANNUAL_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def start_panel_stream(
@@ -370,14 +375,15 @@ def start_panel_stream(
     _ensure_table(spark, tables.benefits, BENEFITS_SCHEMA)
     _ensure_table(spark, tables.employment, EMPLOYMENT_SCHEMA)
     maintain_features = feature_sources is not None
+    annual_folder = None
     if maintain_features:
-        store_annual_panels(spark, tables, feature_sources)
+        annual_folder = store_annual_panels(spark, tables, feature_sources)
         _ensure_table(spark, tables.features, FEATURE_SCHEMA)
     totals = running_totals(stream_rows(payment_streams, employment_stream))
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", tables.checkpoint)
-        .foreachBatch(PanelMaintainer(tables, maintain_features, anchor_month))
+        .foreachBatch(PanelMaintainer(tables, annual_folder, anchor_month))
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
