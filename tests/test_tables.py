@@ -180,3 +180,19 @@ def test_catalog_from_json_reads_table_entries(spark, scratch):
     spark.createDataFrame([(1,)], "x long").createOrReplaceTempView("gini_view")
     catalog = SourceCatalog(spark, mapping={"pib": {"gini": "gini_view"}})
     assert catalog.read("pib", "gini").count() == 1
+
+
+def test_command_line(spark, scratch, golden_catalog, capsys):
+    from panorama.__main__ import main
+
+    target = os.path.join(scratch, "ft")
+    main(["refresh", "--sources", golden_catalog.root, "--target", target, "--mode", "auto"], spark)
+    assert refresh.read_feature_table(spark, target).count() == 3
+    main(["audit", "--table", target, "--kind", "null"], spark)
+    assert "media_salario_mensal" in capsys.readouterr().out
+    main(["clean", "--table", target, "--target", os.path.join(scratch, "clean"), "--exact"], spark)
+    assert read_stored(spark, os.path.join(scratch, "clean"), FEATURE_SCHEMA).count() == 3
+    main(["export", "--table", target, "--csv", os.path.join(scratch, "csv"), "--max-rows", "2"], spark)
+    assert read_csv(spark, os.path.join(scratch, "csv"), FEATURE_SCHEMA).count() == 2
+    with pytest.raises(SystemExit):
+        main(["refresh", "--target", target, "--mode", "sometimes"], spark)
