@@ -7,11 +7,12 @@ readers and for reruns:
   and only then moved into place, so a build that fails leaves the previous
   target intact and readers never see a half-written table. The previous
   table is moved aside to a ``.replaced-<run>`` folder rather than deleted.
-* An upsert rewrites only the date partitions its source touches, with
-  Spark's dynamic partition overwrite: the touched partitions are read, keys
-  present in the source are replaced, other rows are kept, and the result
-  overwrites exactly those partitions. Applying the same source twice gives
-  the same table.
+* An upsert rewrites only the date partitions its source touches: the
+  touched partitions are read, keys present in the source are replaced, other
+  rows are kept, and the merged partitions are written in full to a staging
+  folder before each one is moved into place; the folders they replace are
+  moved aside, never deleted. Applying the same source twice gives the same
+  table, so a rerun after a stop completes the upsert.
 * Working folders come from the session's ``spark.checkpoint.dir``, which on a
   cluster names a shared file system; nothing is written to a machine-local
   temporary folder.
@@ -111,10 +112,7 @@ def _write_partitioned(
     # so Parquet row-group statistics can skip them.
     laid_out = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in cluster_by])
     laid_out = laid_out.sortWithinPartitions(partition_by, *cluster_by)
-    writer = laid_out.write.mode(mode).partitionBy(partition_by)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    laid_out.write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
 def replace_table(
@@ -176,7 +174,28 @@ def upsert_table(
     current = read_stored(spark, path, schema).filter(F.col(partition_by).isin(touched))
     kept = current.join(src.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(src)
-    _write_partitioned(merged, path, partition_by, cluster_by, "overwrite")
+    # The merged partitions are written in full beside the table first, then
+    # swapped in one folder at a time; replaced folders are moved aside, not
+    # deleted, so no stored row is ever lost.
+    run = uuid.uuid4().hex
+    target = path.rstrip("/")
+    staging = f"{target}.staging-{run}"
+    _write_partitioned(merged, staging, partition_by, cluster_by, "errorifexists")
+    _swap_partitions(spark, staging, target, f"{target}.replaced-{run}")
+
+
+def _swap_partitions(spark: SparkSession, staging: str, target: str, aside: str) -> None:
+    fs, staging_root = _fs_path(spark, staging)
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(staging_root):
+        if not status.isDirectory():
+            continue
+        name = status.getPath().getName()
+        current = jvm.org.apache.hadoop.fs.Path(f"{target}/{name}")
+        if fs.exists(current):
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(aside))
+            _rename(spark, f"{target}/{name}", f"{aside}/{name}")
+        _rename(spark, status.getPath().toString(), f"{target}/{name}")
 
 
 def export_csv(
