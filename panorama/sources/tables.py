@@ -161,6 +161,7 @@ def upsert_table(
     spark = source.sparkSession
     if not table_exists(spark, path):
         raise TableMissingError(f"no stored table at {path} to upsert into")
+    _restore_partitions(spark, path.rstrip("/"))
     src = source.select(*schema.fieldNames())
     if materialize:
         work_dir(spark)
@@ -184,6 +185,33 @@ def upsert_table(
     _swap_partitions(spark, staging, target, f"{target}.replaced-{run}")
 
 
+def _restore_partitions(spark: SparkSession, target: str) -> None:
+    """Put back partition folders that a stopped upsert moved aside but did not replace.
+
+    An upsert moves a partition folder aside and then moves its merged
+    replacement in; a stop between the two leaves the partition absent. The
+    newest moved-aside copy of each absent partition goes back in, so the
+    table is whole again before the next merge reads it.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target_path = _fs_path(spark, target)
+    parent = target_path.getParent()
+    prefix = target_path.getName() + ".replaced-"
+    newest: dict[str, object] = {}
+    for aside in fs.listStatus(parent):
+        if not (aside.isDirectory() and aside.getPath().getName().startswith(prefix)):
+            continue
+        for part in fs.listStatus(aside.getPath()):
+            name = part.getPath().getName()
+            in_place = fs.exists(jvm.org.apache.hadoop.fs.Path(target_path, name))
+            if not part.isDirectory() or in_place:
+                continue
+            if name not in newest or aside.getModificationTime() > newest[name][0]:
+                newest[name] = (aside.getModificationTime(), part.getPath().toString())
+    for name, (_, source) in newest.items():
+        _rename(spark, source, f"{target}/{name}")
+
+
 def _swap_partitions(spark: SparkSession, staging: str, target: str, aside: str) -> None:
     fs, staging_root = _fs_path(spark, staging)
     jvm = spark.sparkContext._jvm

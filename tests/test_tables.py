@@ -196,3 +196,39 @@ def test_command_line(spark, scratch, golden_catalog, capsys):
     assert read_csv(spark, os.path.join(scratch, "csv"), FEATURE_SCHEMA).count() == 2
     with pytest.raises(SystemExit):
         main(["refresh", "--target", target, "--mode", "sometimes"], spark)
+
+
+def test_upsert_stopped_part_way_completes_on_rerun(spark, scratch, monkeypatch):
+    from panorama.sources import tables
+
+    path = os.path.join(scratch, "t")
+    replace_table(_small(spark, [("a", 1, D1), ("b", 2, D1), ("z", 9, D2)]), path, cluster_by=["k"])
+    source = _small(spark, [("a", 10, D1), ("y", 8, D2)])
+    expected = {("a", 10, D1), ("b", 2, D1), ("y", 8, D2), ("z", 9, D2)}
+
+    # Stop during the staged write: the table is untouched.
+    failing = source.filter(
+        F.when(F.col("k") == "y", F.raise_error(F.lit("stop"))).otherwise(F.lit(True))
+    )
+    with pytest.raises(Exception):
+        upsert_table(failing, path, source.schema, ["k"], cluster_by=["k"], materialize=False,
+                     partitions=[D1, D2])
+    assert _read(spark, path) == {("a", 1, D1), ("b", 2, D1), ("z", 9, D2)}
+
+    # Stop after one partition was swapped in and the next one moved aside, but
+    # before its replacement moved in: a rerun puts it back and finishes.
+    real_rename, moves = tables._rename, []
+
+    def stop_after_one_partition(spark_, src, dst):
+        if moves and ".staging-" in src:
+            raise OSError("stopped")
+        real_rename(spark_, src, dst)
+        if ".staging-" in src:
+            moves.append(dst)
+
+    monkeypatch.setattr(tables, "_rename", stop_after_one_partition)
+    with pytest.raises(OSError):
+        upsert_table(source, path, source.schema, ["k"], cluster_by=["k"])
+    monkeypatch.setattr(tables, "_rename", real_rename)
+    upsert_table(source, path, source.schema, ["k"], cluster_by=["k"])
+    assert _read(spark, path) == expected
