@@ -140,7 +140,9 @@ def _sketch_bands(
         points = [max(0.0, f - delta), min(1.0, f + delta)]
         aggs.append(F.percentile_approx(value, points, accuracy).alias(f"q{i}"))
     row = df.agg(*aggs).first()
-    bands = {i: tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None) for i in fractions}
+    bands = {
+        i: (None, None) if row[f"q{i}"] is None else tuple(row[f"q{i}"]) for i in fractions
+    }
     if with_counts:
         return {i: row[f"n{i}"] for i in fractions}, bands
     return bands
@@ -180,7 +182,8 @@ def _kth_in_bands(
     for i, (lo, hi, _) in readable.items():
         value = _c(columns[i])
         inside = value.isNotNull() if lo is None else value.between(F.lit(lo), F.lit(hi))
-        entries.append(F.when(inside, F.struct(F.lit(i).alias("i"), value.cast("double").alias("v"))))
+        entry = F.struct(F.lit(i).alias("i"), value.cast("double").alias("v"))
+        entries.append(F.when(inside, entry))
     histogram = (
         df.select(F.explode(F.array(*entries)).alias("e"))
         .filter(F.col("e").isNotNull())
