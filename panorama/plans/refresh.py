@@ -35,6 +35,7 @@ from panorama.sources.tables import (
     TableMissingError,
     export_csv,
     read_stored,
+    recover_table,
     replace_table,
     table_exists,
     upsert_table,
@@ -108,6 +109,8 @@ def refresh(
     """Refresh the target in the chosen mode; returns the mode that ran."""
     if mode not in REFRESH_MODES:
         raise ValueError(f"unknown refresh mode {mode!r}; expected one of {REFRESH_MODES}")
+    # A run stopped half way is finished or undone before the target is judged.
+    recover_table(catalog.spark, target)
     if mode == "full" or (mode == "auto" and not table_exists(catalog.spark, target)):
         full_refresh(catalog, target, now=now)
         return "full"

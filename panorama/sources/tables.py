@@ -6,13 +6,15 @@ readers and for reruns:
 * A full replacement is written to a fresh staging folder beside the target
   and only then moved into place, so a build that fails leaves the previous
   target intact and readers never see a half-written table. The previous
-  table is moved aside to a ``.replaced-<run>`` folder rather than deleted.
+  table is moved aside to a ``.previous-<run>`` folder rather than deleted.
 * An upsert rewrites only the date partitions its source touches: the
   touched partitions are read, keys present in the source are replaced, other
   rows are kept, and the merged partitions are written in full to a staging
   folder before each one is moved into place; the folders they replace are
   moved aside, never deleted. Applying the same source twice gives the same
   table, so a rerun after a stop completes the upsert.
+* ``recover_table`` finishes the folder moves of a replace or upsert that
+  stopped between two renames; every write and refresh calls it first.
 * Working folders come from the session's ``spark.checkpoint.dir``, which on a
   cluster names a shared file system; nothing is written to a machine-local
   temporary folder.
@@ -129,10 +131,11 @@ def replace_table(
     spark = df.sparkSession
     run = uuid.uuid4().hex
     target = path.rstrip("/")
+    recover_table(spark, target)
     staging = f"{target}.staging-{run}"
     _write_partitioned(df, staging, partition_by, cluster_by, "errorifexists")
     if path_exists(spark, target):
-        _rename(spark, target, f"{target}.replaced-{run}")
+        _rename(spark, target, f"{target}.previous-{run}")
     _rename(spark, staging, target)
 
 
@@ -159,9 +162,9 @@ def upsert_table(
     ``materialize=False`` skips this for a source that is already persisted.
     """
     spark = source.sparkSession
+    recover_table(spark, path)
     if not table_exists(spark, path):
         raise TableMissingError(f"no stored table at {path} to upsert into")
-    _restore_partitions(spark, path.rstrip("/"))
     src = source.select(*schema.fieldNames())
     if materialize:
         work_dir(spark)
@@ -182,34 +185,58 @@ def upsert_table(
     target = path.rstrip("/")
     staging = f"{target}.staging-{run}"
     _write_partitioned(merged, staging, partition_by, cluster_by, "errorifexists")
-    _swap_partitions(spark, staging, target, f"{target}.replaced-{run}")
+    _swap_partitions(spark, staging, target, f"{target}.swapped-{run}")
 
 
-def _restore_partitions(spark: SparkSession, target: str) -> None:
-    """Put back partition folders that a stopped upsert moved aside but did not replace.
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Finish what a stopped replace or upsert of ``path`` left half done.
 
-    An upsert moves a partition folder aside and then moves its merged
-    replacement in; a stop between the two leaves the partition absent. The
-    newest moved-aside copy of each absent partition goes back in, so the
-    table is whole again before the next merge reads it.
+    * A replacement moves the old table aside (``.previous-<run>``) and then
+      its complete staged copy (``.staging-<run>``) in; if it stopped in
+      between, the staged copy is moved in now.
+    * An upsert moves each touched partition aside (``.swapped-<run>``) and
+      then its merged copy in from ``.staging-<run>``; a partition left absent
+      gets its merged copy moved in now. Partitions not yet moved aside keep
+      their old rows, so repeating the upsert completes it.
+
+    Both assume one writer per table. Nothing is deleted.
     """
     jvm = spark.sparkContext._jvm
+    target = path.rstrip("/")
     fs, target_path = _fs_path(spark, target)
     parent = target_path.getParent()
-    prefix = target_path.getName() + ".replaced-"
-    newest: dict[str, object] = {}
-    for aside in fs.listStatus(parent):
-        if not (aside.isDirectory() and aside.getPath().getName().startswith(prefix)):
+    if not fs.exists(parent):
+        return
+    name = target_path.getName()
+    siblings = [st for st in fs.listStatus(parent) if st.isDirectory()]
+
+    def runs(kind: str) -> list:
+        prefix = f"{name}.{kind}-"
+        found = []
+        for st in siblings:
+            entry = st.getPath().getName()
+            if entry.startswith(prefix):
+                run = entry[len(prefix) :]
+                found.append((st.getModificationTime(), run))
+        return sorted(found)
+
+    if not fs.exists(target_path):
+        for _, run in reversed(runs("previous")):
+            staged = f"{parent.toString()}/{name}.staging-{run}"
+            if table_exists(spark, staged):
+                _rename(spark, staged, target)
+                break
+    if not fs.exists(target_path):
+        return
+    for _, run in runs("swapped"):
+        _, staged_root = _fs_path(spark, f"{parent.toString()}/{name}.staging-{run}")
+        if not fs.exists(staged_root):
             continue
-        for part in fs.listStatus(aside.getPath()):
-            name = part.getPath().getName()
-            in_place = fs.exists(jvm.org.apache.hadoop.fs.Path(target_path, name))
-            if not part.isDirectory() or in_place:
-                continue
-            if name not in newest or aside.getModificationTime() > newest[name][0]:
-                newest[name] = (aside.getModificationTime(), part.getPath().toString())
-    for name, (_, source) in newest.items():
-        _rename(spark, source, f"{target}/{name}")
+        for part in fs.listStatus(staged_root):
+            part_name = part.getPath().getName()
+            in_place = fs.exists(jvm.org.apache.hadoop.fs.Path(target_path, part_name))
+            if part.isDirectory() and not in_place:
+                _rename(spark, part.getPath().toString(), f"{target}/{part_name}")
 
 
 def _swap_partitions(spark: SparkSession, staging: str, target: str, aside: str) -> None:

@@ -232,3 +232,24 @@ def test_upsert_stopped_part_way_completes_on_rerun(spark, scratch, monkeypatch)
     monkeypatch.setattr(tables, "_rename", real_rename)
     upsert_table(source, path, source.schema, ["k"], cluster_by=["k"])
     assert _read(spark, path) == expected
+
+
+def test_replacement_stopped_between_its_two_moves_is_finished(spark, scratch, monkeypatch):
+    from panorama.sources import tables
+
+    path = os.path.join(scratch, "t")
+    replace_table(_small(spark, [("a", 1, D1)]), path, cluster_by=["k"])
+    real_rename = tables._rename
+
+    def stop_before_moving_in(spark_, src, dst):
+        if ".staging-" in src:
+            raise OSError("stopped")
+        real_rename(spark_, src, dst)
+
+    monkeypatch.setattr(tables, "_rename", stop_before_moving_in)
+    with pytest.raises(OSError):
+        replace_table(_small(spark, [("b", 2, D2)]), path, cluster_by=["k"])
+    monkeypatch.setattr(tables, "_rename", real_rename)
+    assert not table_exists(spark, path)
+    tables.recover_table(spark, path)
+    assert _read(spark, path) == {("b", 2, D2)}
