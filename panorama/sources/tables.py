@@ -262,14 +262,26 @@ def export_csv(
     """Write ``df`` as UTF-8 CSV with a header; nothing is written for an empty table.
 
     ``columns`` picks and orders the exported columns; ``max_rows`` caps the
-    number of rows (0 exports all). Returns whether anything was written.
+    number of rows (0 exports all). The rows are computed once, written to a
+    staging folder beside ``path`` and moved into place only when there is at
+    least one, so readers never see a partial export. Returns whether
+    anything was written.
     """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} already exists; exports go to a new location")
     out = df.select(*columns) if columns else df
     if max_rows and max_rows > 0:
         out = out.limit(max_rows)
-    if out.isEmpty():
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(staging)
+    written = spark.read.schema(out.schema).options(**CSV_OPTIONS).csv(staging)
+    if written.isEmpty():
+        # The staging folder was made by this call and holds no rows.
+        fs, staging_path = _fs_path(spark, staging)
+        fs.delete(staging_path, True)
         return False
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    _rename(spark, staging, path.rstrip("/"))
     return True
 
 

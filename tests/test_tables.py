@@ -253,3 +253,11 @@ def test_replacement_stopped_between_its_two_moves_is_finished(spark, scratch, m
     assert not table_exists(spark, path)
     tables.recover_table(spark, path)
     assert _read(spark, path) == {("b", 2, D2)}
+
+
+def test_csv_export_refuses_an_existing_location(spark, scratch):
+    df = spark.createDataFrame([(1,)], "i long")
+    path = os.path.join(scratch, "csv")
+    assert export_csv(df, path)
+    with pytest.raises(FileExistsError):
+        export_csv(df, path)
