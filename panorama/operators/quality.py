@@ -170,6 +170,54 @@ def exact_repeats(df: DataFrame) -> DataFrame:
     )
 
 
+def audit_reports(df: DataFrame, top_n: int = 30) -> dict[str, DataFrame]:
+    """The NULL, blank and missing reports of ``df`` from a single scan.
+
+    One aggregate counts NULLs and blanks of every column at once; its one
+    row is read back and the three reports are built from it with the same
+    ordering, cut and rounding as :func:`null_audit`, :func:`blank_audit` and
+    :func:`missing_audit`.
+    """
+    spark = df.sparkSession
+    fields = df.schema.fields
+    aggs = []
+    for i, f in enumerate(fields):
+        c = _quoted(f.name)
+        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        if isinstance(f.dataType, StringType):
+            aggs.append(F.count_if(is_blank(c)).alias(f"b{i}"))
+    row = df.agg(F.count(F.lit(1)).alias("total"), *aggs).first()
+    total = row["total"]
+    counts = {
+        "null": [(f.name, row[f"n{i}"]) for i, f in enumerate(fields) if row[f"n{i}"] > 0],
+        "blank": [
+            (f.name, row[f"b{i}"])
+            for i, f in enumerate(fields)
+            if isinstance(f.dataType, StringType) and row[f"b{i}"] > 0
+        ],
+        "missing": [
+            (f.name, row[f"n{i}"] + (row[f"b{i}"] if isinstance(f.dataType, StringType) else 0))
+            for i, f in enumerate(fields)
+        ],
+    }
+    names = {
+        "null": ("qtd_nulls", "percentual_nulls"),
+        "blank": ("qtd_vazios", "percentual_vazios"),
+        "missing": ("qtd_ausentes", "percentual_ausentes"),
+    }
+    reports = {}
+    for kind, entries in counts.items():
+        # The same arithmetic as the column expressions: count / rows * 100.
+        shares = [(name, n, (n / total) * 100.0 if total else None) for name, n in entries]
+        shares.sort(key=lambda e: (e[2] is None, -(e[2] or 0.0), -e[1], e[0]))
+        rows = [
+            (name, n, total, None if pct is None else round(pct * 100.0) / 100.0)
+            for name, n, pct in shares[:top_n]
+        ]
+        reports[kind] = spark.createDataFrame(rows, report_schema(*names[kind]))
+    return reports
+
+
 AUDITS: dict[str, Callable[[DataFrame, int], DataFrame]] = {
     "null": null_audit,
     "blank": blank_audit,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panorama.operators.medians import fill_with, medians
-from panorama.operators.quality import blank_audit, missing_audit, null_audit
+from panorama.operators.quality import audit_reports
 from panorama.operators.panel import MONTH_KEY, YEAR_KEY, latest, valid_keys
 from panorama.plans.features import (
     FEATURE_COLUMNS,
@@ -142,8 +142,9 @@ def validate_and_clean(
     ``blank`` and ``missing``) before the cleaned table replaces ``target``.
     """
     table = read_feature_table(spark, source)
-    for name, audit in (("null", null_audit), ("blank", blank_audit), ("missing", missing_audit)):
-        audit(table, top_n).coalesce(1).write.mode("errorifexists").parquet(f"{reports}/{name}")
+    # The three reports come from one scan of the table.
+    for name, report in audit_reports(table, top_n).items():
+        report.coalesce(1).write.mode("errorifexists").parquet(f"{reports}/{name}")
     return clean_table(spark, source, target)
 
 

@@ -81,3 +81,16 @@ def test_one_scan_per_audit(spark, tmp_path):
         plan = audit(table)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_reports_from_one_scan_equal_the_separate_audits(spark):
+    rows = [("a", None, 1.0), ("", "x", None), (None, " ", 2.0), ("\t", None, None)] * 200
+    rows.append(("b", "y", 3.0))
+    df = spark.createDataFrame(rows, "s string, t string, x double")
+    shared = quality.audit_reports(df, top_n=2)
+    for kind, audit in quality.AUDITS.items():
+        assert [tuple(r) for r in shared[kind].collect()] == [tuple(r) for r in audit(df, 2).collect()]
+    empty = spark.createDataFrame([], "s string")
+    shared = quality.audit_reports(empty)
+    assert shared["null"].count() == 0 and shared["blank"].count() == 0
+    assert [tuple(r) for r in shared["missing"].collect()] == [("s", 0, 0, None)]
