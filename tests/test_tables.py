@@ -261,3 +261,17 @@ def test_csv_export_refuses_an_existing_location(spark, scratch):
     assert export_csv(df, path)
     with pytest.raises(FileExistsError):
         export_csv(df, path)
+
+
+def test_validate_and_clean_stores_the_three_reports(spark, scratch, golden_catalog):
+    from panorama.operators import quality
+
+    source = os.path.join(scratch, "ft")
+    refresh.full_refresh(golden_catalog, source, now=NOW)
+    reports = os.path.join(scratch, "reports")
+    cleaned = refresh.validate_and_clean(spark, source, os.path.join(scratch, "clean"), reports)
+    assert cleaned.count() == 3
+    table = refresh.read_feature_table(spark, source)
+    for kind, audit in quality.AUDITS.items():
+        stored = {tuple(r) for r in spark.read.parquet(f"{reports}/{kind}").collect()}
+        assert stored == {tuple(r) for r in audit(table).collect()}
