@@ -369,17 +369,15 @@ def restrict_sources(
 
     if from_year is None and month is None:
         return sources
-    return sources.with_tables(
-        payments_old=keep_payments(sources.payments_old),
-        payments_new=keep_payments(sources.payments_new),
-        payments_bpc=keep_payments(sources.payments_bpc),
-        employment=keep_plain(sources.employment, has_month=True),
-        gdp=keep_plain(sources.gdp, has_month=False),
-        population=keep_plain(sources.population, has_month=False),
-        gini=keep_plain(sources.gini, has_month=False),
-        proficiency=keep_plain(sources.proficiency, has_month=False),
-        literacy=keep_plain(sources.literacy, has_month=False),
-    )
+
+    def restricted(name: str) -> DataFrame:
+        table = getattr(sources, name)
+        if name.startswith("payments_"):
+            return keep_payments(table)
+        return keep_plain(table, has_month=name == "employment")
+
+    # Each table is restricted when first used, so unused ones are never opened.
+    return FeatureSources(restricted)
 
 
 # --- key rules per source --------------------------------------------------------

@@ -11,8 +11,8 @@ apply are pushed down into the Parquet scan by Catalyst.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,31 +93,7 @@ class SourceCatalog:
         return self.read_table(self.resolve(category, name))
 
 
-@dataclass(frozen=True)
-class FeatureSources:
-    """The nine raw tables of the feature build, as read (untyped, uncleaned)."""
-
-    payments_old: DataFrame
-    payments_new: DataFrame
-    payments_bpc: DataFrame
-    employment: DataFrame
-    gdp: DataFrame
-    population: DataFrame
-    gini: DataFrame
-    proficiency: DataFrame
-    literacy: DataFrame
-
-    def names(self) -> list[str]:
-        return [f.name for f in fields(self)]
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in self.names()}
-
-    def with_tables(self, **tables: DataFrame) -> FeatureSources:
-        return replace(self, **tables)
-
-
-# Where each of the nine inputs comes from in the catalog.
+# Where each of the nine inputs comes from in the catalog, in their usual order.
 FEATURE_SOURCE_NAMES: dict[str, tuple[str, str]] = {
     "payments_old": ("beneficios_cidadao", "bolsa_familia_antigo"),
     "payments_new": ("beneficios_cidadao", "novo_bolsa_familia"),
@@ -131,11 +107,42 @@ FEATURE_SOURCE_NAMES: dict[str, tuple[str, str]] = {
 }
 
 
+class FeatureSources:
+    """The nine raw tables of the feature build, as read (untyped, uncleaned).
+
+    Tables are given directly or read through a loader the first time they
+    are used, so a job that needs three of them lists and opens only three.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(FEATURE_SOURCE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown source tables: {sorted(unknown)}")
+        self._loader = loader
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in FEATURE_SOURCE_NAMES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._loader is None:
+                raise AttributeError(f"source table {name} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    def names(self) -> list[str]:
+        return list(FEATURE_SOURCE_NAMES)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in self.names()}
+
+    def with_tables(self, **tables: DataFrame) -> FeatureSources:
+        return FeatureSources(self._loader, **{**self._tables, **tables})
+
+
 def load_feature_sources(catalog: SourceCatalog) -> FeatureSources:
-    """Read the nine sources of the feature build by logical name."""
-    return FeatureSources(
-        **{field: catalog.read(*logical) for field, logical in FEATURE_SOURCE_NAMES.items()}
-    )
+    """The nine sources of the feature build, read by logical name when first used."""
+    return FeatureSources(lambda name: catalog.read(*FEATURE_SOURCE_NAMES[name]))
 
 
 def empty_like(df: DataFrame) -> DataFrame:
