@@ -230,12 +230,15 @@ def recover_table(spark: SparkSession, path: str) -> None:
         return
     for _, run in runs("swapped"):
         _, staged_root = _fs_path(spark, f"{parent.toString()}/{name}.staging-{run}")
+        aside = f"{parent.toString()}/{name}.swapped-{run}"
         if not fs.exists(staged_root):
             continue
         for part in fs.listStatus(staged_root):
             part_name = part.getPath().getName()
             in_place = fs.exists(jvm.org.apache.hadoop.fs.Path(target_path, part_name))
-            if part.isDirectory() and not in_place:
+            # Only a partition this run already moved aside is missing its copy.
+            moved = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{aside}/{part_name}"))
+            if part.isDirectory() and moved and not in_place:
                 _rename(spark, part.getPath().toString(), f"{target}/{part_name}")
 
 

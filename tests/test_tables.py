@@ -275,3 +275,25 @@ def test_validate_and_clean_stores_the_three_reports(spark, scratch, golden_cata
     for kind, audit in quality.AUDITS.items():
         stored = {tuple(r) for r in spark.read.parquet(f"{reports}/{kind}").collect()}
         assert stored == {tuple(r) for r in audit(table).collect()}
+
+
+def test_leftovers_of_a_stopped_upsert_never_resurrect_removed_rows(spark, scratch, monkeypatch):
+    from panorama.sources import tables
+
+    path = os.path.join(scratch, "t")
+    replace_table(_small(spark, [("a", 1, D1), ("z", 9, D2)]), path, cluster_by=["k"])
+    real_rename = tables._rename
+
+    def stop_before_any_move(spark_, src, dst):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(tables, "_rename", stop_before_any_move)
+    with pytest.raises(OSError):
+        upsert_table(_small(spark, [("y", 8, D2)]), path, _small(spark, []).schema, ["k"],
+                     cluster_by=["k"])
+    monkeypatch.setattr(tables, "_rename", real_rename)
+    # A rebuild that no longer produces the second month, then another upsert.
+    replace_table(_small(spark, [("a", 1, D1)]), path, cluster_by=["k"])
+    upsert_table(_small(spark, [("b", 2, D1)]), path, _small(spark, []).schema, ["k"],
+                 cluster_by=["k"])
+    assert _read(spark, path) == {("a", 1, D1), ("b", 2, D1)}
