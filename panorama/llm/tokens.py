@@ -1,4 +1,4 @@
-"""Token ids of many texts by a public tokenizer file, each distinct word encoded once a batch."""
+"""Token ids of many texts by a public tokenizer file, each distinct word encoded once."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ from panorama.llm.words import text_array, text_bytes
 
 #: White space beyond ASCII. Tokenizers may join it with a space beside it, so texts with it stay whole.
 _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Words whose ids a worker keeps before it starts anew: about 100 MB.
+WORDS_KEPT = 2_000_000
 _WORDS_AT_ONCE = 4096
 _TOKENS_AT_ONCE = 2_000_000
 
@@ -36,6 +38,46 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+class _KnownWords:
+    """Ids of the words met so far, which a worker keeps from batch to batch and task to task."""
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids = np.zeros(0, np.uint32)  # of all words, one after another
+        self.size = np.zeros(0, np.int64)  # number of ids of each word
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words stands in `size`; new ones are encoded first."""
+        if len(self.words) > WORDS_KEPT:
+            self._forget()
+        place = pc.index_in(words, value_set=self.words)
+        missing = place.is_null().to_numpy(zero_copy_only=False)
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        if missing.any():
+            place[missing] = len(self.words) + np.arange(missing.sum())
+            self._learn(words.filter(pa.array(missing)))
+        return place
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, sizes = [self.ids], [self.size]
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[at : at + _WORDS_AT_ONCE].to_pylist()
+            found = [x.ids for x in tokenizer(self.path).encode_batch_fast(some, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        self.ids, self.size = np.concatenate(ids), np.concatenate(sizes)
+        self.words = pa.concat_arrays([self.words, words])
+
+
+@lru_cache(maxsize=1)
+def _known_words(path: str) -> _KnownWords:
+    return _KnownWords(path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in a folder, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -65,16 +107,10 @@ def encode(texts: pa.Array | list[str | None], path: str, end_id: int) -> Iterat
         return
     pieces, first_piece = _pieces(texts)
     distinct = pieces.dictionary_encode()
-    use, held, sizes = tokenizer(path), [], []
-    for at in range(0, len(distinct.dictionary), _WORDS_AT_ONCE):
-        words = distinct.dictionary[at : at + _WORDS_AT_ONCE].to_pylist()
-        found = [x.ids for x in use.encode_batch_fast(words, add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        held.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
-    vocabulary = np.concatenate([*held, np.zeros(0, np.uint32)])
-    size = np.concatenate([*sizes, np.zeros(0, np.int64)])
+    known = _known_words(path)
+    which = known.places(distinct.dictionary)[distinct.indices.to_numpy()]
+    vocabulary, size = known.ids, known.size
     begin = np.cumsum(size) - size
-    which = distinct.indices.to_numpy()
     before = np.concatenate([[0], np.cumsum(size[which])])
     tokens_before = before[first_piece]  # of each text
 
