@@ -190,6 +190,19 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, seed: int = 7) -> Dat
     )
 
 
+def repeated(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents as often as mix() takes them; rows that repeat get the most of their copies."""
+    copies = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.max("copies").cast("int").alias("_copies")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return (
+        docs.join(copies.where("_copies > 0"), same)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(docs.columns)
+    )
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix of all documents: words that it takes of each, repeats counted."""
     mixed = mix(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -17,8 +17,8 @@ from panorama.llm.words import text_array, text_bytes
 
 #: White space beyond ASCII. Tokenizers may join it with a space beside it, so texts with it stay whole.
 _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-#: Words whose ids a worker keeps before it starts anew: about 100 MB.
-WORDS_KEPT = 2_000_000
+#: Words whose ids a worker keeps before it starts anew: about 50 MB.
+WORDS_KEPT = 1_000_000
 _WORDS_AT_ONCE = 4096
 _TOKENS_AT_ONCE = 2_000_000
 
