@@ -40,6 +40,8 @@ DEPTH = 5
 #: Texts, and five-word runs, of a block of a group.
 BLOCK_TEXTS = 1000
 BLOCK_RUNS = 2_000_000
+#: Different hashes of document keys by which texts without a like one are told early.
+KEY_HASHES = 1 << 19
 
 _FACTORS = (mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mixed(np.arange(SKETCH, dtype=np.uint64) + np.uint64(1 << 40)).astype(np.uint32)
@@ -273,10 +275,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     blocks = members.groupBy("_group").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_runs") / BLOCK_RUNS)).alias("_blocks")
     )
+    # Most texts have no like one. Those whose hash no member has are left out before the join;
+    # the hashes are at most KEY_HASHES, so each task can hold them.
+    key_hash = F.pmod(F.xxhash64("_key"), F.lit(KEY_HASHES)).alias("_hash")
+    wanted = F.broadcast(members.select(key_hash).distinct())
     own = F.pmod(F.xxhash64("text_key"), F.col("_blocks"))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
     cells = (
-        keyed.select("_key", "text")
+        keyed.select("_key", "text", key_hash)
+        .join(wanted, "_hash", "left_semi")
         .join(members.join(blocks, "_group"), "_key")
         .dropDuplicates(["text_key"])
         .withColumn("_own", own)
