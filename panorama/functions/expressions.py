@@ -30,9 +30,9 @@ WHITESPACE = (
 )
 
 # Text accepted as an integer: decimal digits with an optional leading minus.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Text accepted as a number: plain dot-decimal notation, no exponent, no comma.
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _as_column(c: Column | str) -> Column:

@@ -6,12 +6,9 @@ Two flavours:
   result is a value that occurs in the column and whose rank is within
   ``n / accuracy`` of the middle.
 * exact lower median: the smallest value ``v`` with at least half of the
-  non-NULL values ``<= v``. It is computed without collecting a column into
-  one task: a quantile sketch brackets the middle in a narrow band, one pass
-  counts the values below and inside the band, and only a histogram of the
-  band's distinct values reaches the driver. A band with too many distinct
-  values is narrowed with a sketch of its own values first, so the driver's
-  share stays bounded at any table size.
+  non-NULL values ``<= v``, NaN being the largest. It is computed without
+  collecting a column into one task: quantile sketches propose values and
+  counts narrow the band around the middle until one of them is it.
 
 Both return one row; imputation reads that row once and fills NULLs with
 literals, so the table itself is scanned once more and never joined.
@@ -21,10 +18,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from panorama.sources.tables import work_dir
 
@@ -34,12 +32,8 @@ MEDIAN_REPORT_SCHEMA = StructType(
 
 # Relative rank accuracy of the approximate median (error about n / accuracy).
 APPROX_ACCURACY = 10_000
-# Sketch accuracy used to bracket the exact median; a band holds ~8n/accuracy values.
+# Sketch accuracy used to bracket the exact median; a pass leaves about 4n/accuracy values.
 BRACKET_ACCURACY = 100_000
-# Most distinct values of a band that are read to the driver as a histogram.
-MAX_BAND_VALUES = 100_000
-# Most passes over the band before giving up (each narrows it by ~accuracy/8).
-MAX_ROUNDS = 8
 
 
 def _c(name: str):
@@ -59,149 +53,96 @@ def approximate_medians(
 
 
 def exact_lower_medians(
-    df: DataFrame,
-    columns: Sequence[str],
-    accuracy: int = BRACKET_ACCURACY,
-    max_band_values: int = MAX_BAND_VALUES,
+    df: DataFrame, columns: Sequence[str], accuracy: int = BRACKET_ACCURACY
 ) -> dict[str, object]:
     """Exact lower median of each column (NULL when it has no value).
 
     For each column the target is the ``k``-th smallest non-NULL value with
-    ``k = ceil(n / 2)``. A quantile sketch gives a narrow band of values
-    around it; one pass counts the values below each band, the values inside
-    and (approximately) the distinct values inside. A band with few distinct
-    values is read as a histogram and the answer is found by counting up to
-    ``k``; a band with too many is narrowed with a new sketch over its own
-    values. Nothing larger than ``max_band_values`` distinct values ever
-    reaches the driver.
+    ``k = ceil(n / 2)``; NaN counts as the largest value. Each pass takes three
+    values around the target's expected rank from a quantile sketch of what is
+    left, and counts the values below and at each of them. Either one of them is
+    the target, or the values on its far sides drop out; so every pass leaves
+    fewer values, and usually two or three passes are enough.
     """
     if not columns:
         return {}
     # Several passes follow: read the needed columns once and cut the lineage.
     work_dir(df.sparkSession)
     df = df.select(*[_c(c) for c in columns]).checkpoint()
-    # One pass: the count of each column and a first band around its middle.
-    counts, bands = _sketch_bands(
-        df, columns, {i: 0.5 for i in range(len(columns))}, {}, accuracy, with_counts=True
-    )
+    values, counts = {}, []
+    for i, name in enumerate(columns):
+        value = _c(name)
+        if isinstance(df.schema[i].dataType, (DoubleType, FloatType)):
+            value = F.when(~F.isnan(value), value)
+        values[i] = value
+        counts += [F.count(_c(name)).alias(f"n{i}"), F.count(value).alias(f"m{i}")]
+    row = df.agg(*counts).first()
     result: dict[str, object] = {c: None for c in columns}
-    targets = {i: math.ceil(n / 2) for i, n in counts.items() if n}
-    bands = {i: bands[i] for i in targets}
-    for _ in range(MAX_ROUNDS):
-        if not targets:
-            return result
-        below, inside, distinct = _band_counts(df, columns, bands)
-        readable: dict[int, tuple[object, object, int]] = {}
-        narrow: dict[int, float] = {}
-        for i, k in targets.items():
-            lo, hi = bands[i]
-            if not below[i] < k <= below[i] + inside[i]:
-                # The sketch missed the target: fall back to the whole range.
-                bands[i] = (None, None)
-                narrow[i] = k / counts[i]
-            elif lo == hi or distinct[i] <= max_band_values:
-                readable[i] = (lo, hi, k - below[i])
+    open_bands: dict[int, _Band] = {}
+    for i, name in enumerate(columns):
+        k = math.ceil(row[f"n{i}"] / 2)
+        if k > row[f"m{i}"]:
+            result[name] = math.nan
+        elif k:
+            open_bands[i] = _Band(None, None, 0, row[f"m{i}"], k)
+    while open_bands:
+        for i, band in _narrowed(df, values, open_bands, accuracy).items():
+            if band.low is not None and band.low == band.high:
+                result[columns[i]] = band.low
+                del open_bands[i]
             else:
-                narrow[i] = (k - below[i]) / inside[i]
-        for i, value in _kth_in_bands(df, columns, readable).items():
-            result[columns[i]] = value
-            del targets[i]
-        if narrow:
-            within = {i: bands[i] for i in narrow if bands[i] != (None, None)}
-            bands.update(_sketch_bands(df, columns, narrow, within, accuracy))
-    raise RuntimeError("exact median did not converge")
-
-
-def _sketch_bands(
-    df: DataFrame,
-    columns: Sequence[str],
-    fractions: dict[int, float],
-    within: dict[int, tuple[object, object]],
-    accuracy: int,
-    with_counts: bool = False,
-):
-    """A value band around the given rank fraction of each column, from one aggregate.
-
-    With ``within``, the sketch only sees the column's values inside that band.
-    With ``with_counts``, the same pass also counts each column's values and
-    the result is ``(counts, bands)``.
-    """
-    if not fractions:
-        return ({}, {}) if with_counts else {}
-    delta = 4.0 / accuracy
-    aggs = []
-    if with_counts:
-        aggs += [F.count(_c(columns[i])).alias(f"n{i}") for i in fractions]
-    for i, f in fractions.items():
-        value = _c(columns[i])
-        if i in within:
-            lo, hi = within[i]
-            value = F.when(value.between(F.lit(lo), F.lit(hi)), value)
-        points = [max(0.0, f - delta), min(1.0, f + delta)]
-        aggs.append(F.percentile_approx(value, points, accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
-    bands = {
-        i: (None, None) if row[f"q{i}"] is None else tuple(row[f"q{i}"]) for i in fractions
-    }
-    if with_counts:
-        return {i: row[f"n{i}"] for i in fractions}, bands
-    return bands
-
-
-def _band_counts(df: DataFrame, columns: Sequence[str], bands: dict[int, tuple[object, object]]):
-    """Per column: values below its band, values inside, and distinct values inside."""
-    aggs = []
-    for i, (lo, hi) in bands.items():
-        value = _c(columns[i])
-        if lo is None:
-            below = F.lit(False)
-            inside = value.isNotNull()
-        else:
-            below = value < F.lit(lo)
-            inside = value.between(F.lit(lo), F.lit(hi))
-        aggs += [
-            F.count_if(below).alias(f"b{i}"),
-            F.count_if(inside).alias(f"s{i}"),
-            F.approx_count_distinct(F.when(inside, value)).alias(f"d{i}"),
+                open_bands[i] = band
+    return result
+
+
+class _Band(NamedTuple):
+    """Values strictly between two bounds, one of which is the ``k``-th smallest of all."""
+
+    low: object | None
+    high: object | None
+    before: int  # values up to ``low``
+    upto: int  # values below ``high``
+    k: int
+
+
+def _narrowed(
+    df: DataFrame, values: dict[int, Column], bands: dict[int, _Band], accuracy: int
+) -> dict[int, _Band]:
+    """Narrow each band around its target; equal bounds mean that they are the target."""
+    sketches = []
+    for i, band in bands.items():
+        value = values[i]
+        inside = value.isNotNull()
+        if band.low is not None:
+            inside &= value > F.lit(band.low)
+        if band.high is not None:
+            inside &= value < F.lit(band.high)
+        share = (band.k - band.before) / (band.upto - band.before)
+        points = [min(1.0, max(0.0, share + d / accuracy)) for d in (-2, 0, 2)]
+        sketches.append(F.percentile_approx(F.when(inside, value), points, accuracy).alias(f"q{i}"))
+    found = df.agg(*sketches).first()
+    points = {i: sorted(set(found[f"q{i}"])) for i in bands}
+    row = df.agg(
+        *[
+            F.count_if(test).alias(f"{kind}{i}_{at}")
+            for i in bands
+            for at, point in enumerate(points[i])
+            for kind, test in (("b", values[i] < F.lit(point)), ("u", values[i] <= F.lit(point)))
         ]
-    row = df.agg(*aggs).first()
-    return (
-        {i: row[f"b{i}"] for i in bands},
-        {i: row[f"s{i}"] for i in bands},
-        {i: row[f"d{i}"] for i in bands},
-    )
-
-
-def _kth_in_bands(
-    df: DataFrame, columns: Sequence[str], readable: dict[int, tuple[object, object, int]]
-) -> dict[int, object]:
-    """The ``r``-th smallest value inside each band, from a histogram of its distinct values."""
-    if not readable:
-        return {}
-    entries = []
-    for i, (lo, hi, _) in readable.items():
-        value = _c(columns[i])
-        inside = value.isNotNull() if lo is None else value.between(F.lit(lo), F.lit(hi))
-        entry = F.struct(F.lit(i).alias("i"), value.cast("double").alias("v"))
-        entries.append(F.when(inside, entry))
-    histogram = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .filter(F.col("e").isNotNull())
-        .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    values: dict[int, list[tuple[float, int]]] = {i: [] for i in readable}
-    for row in histogram.collect():
-        values[row["i"]].append((row["v"], row["cnt"]))
-    found = {}
-    for i, (_, _, rank) in readable.items():
-        seen = 0
-        for v, cnt in sorted(values[i]):
-            seen += cnt
-            if seen >= rank:
-                found[i] = v
+    ).first()
+    result = {}
+    for i, band in bands.items():
+        for at, point in enumerate(points[i]):
+            below, upto = row[f"b{i}_{at}"], row[f"u{i}_{at}"]
+            if below < band.k <= upto:
+                band = band._replace(low=point, high=point)
+                break
+            if band.k <= below:
+                band = band._replace(high=point, upto=below)
                 break
-    return found
+            band = band._replace(low=point, before=upto)
+        result[i] = band
+    return result
 
 
 def medians(df: DataFrame, columns: Sequence[str], exact: bool = False) -> dict[str, object]:

@@ -25,8 +25,6 @@ MONTH_KEY: tuple[str, ...] = ("id_municipio", "ano", "mes")
 # Annual key: municipality and year.
 YEAR_KEY: tuple[str, ...] = ("id_municipio", "ano")
 
-# Largest side that a join may broadcast after a size check, in rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -64,18 +62,6 @@ def valid_key_rule(
     return F.coalesce(_key_condition(not_null, month, extra), F.lit(False))
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the join falls back to a shuffle join that adaptive execution
-    may still turn into a broadcast when its runtime size is small.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_by_prefix(
     df: DataFrame,
     dim: DataFrame,
@@ -84,7 +70,6 @@ def join_by_prefix(
     width: int,
     on: Sequence[str] = (),
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``dim`` where ``dim_column`` equals the first ``width`` characters of ``column``.
 
@@ -94,7 +79,7 @@ def join_by_prefix(
     prefix = "__prefix"
     left = df.withColumn(prefix, F.substring(F.col(column), 1, width))
     right = dim.withColumnRenamed(dim_column, prefix)
-    joined = left.join(broadcast_if_bounded(right, max_broadcast_rows), [prefix, *on], how)
+    joined = left.join(right, [prefix, *on], how)
     return joined.drop(prefix)
 
 

@@ -204,7 +204,8 @@ def annual_join(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
 
 def benefits_per_1000(sources: FeatureSources, anchor_month: int = 12) -> DataFrame:
     """Beneficiaries per 1,000 inhabitants where both benefits and population exist."""
-    benefits, _ = anchored_panels(sources, anchor_month)
+    restricted = restrict_sources(sources, month=anchor_month)
+    benefits = benefits_panel(restricted).filter(F.col("mes") == F.lit(anchor_month))
     joined = benefits.join(
         population_panel(sources.population, anchor_month), list(MONTH_KEY), "inner"
     )

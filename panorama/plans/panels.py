@@ -29,14 +29,11 @@ from panorama.functions.expressions import (
 from panorama.operators.panel import (
     MONTH_KEY,
     YEAR_KEY,
-    broadcast_if_bounded,
     join_by_prefix,
     stack,
     valid_keys,
 )
 
-# Bound for broadcasting a state-level table (27 states x years, with repeats).
-STATE_TABLE_MAX_ROWS = 100_000
 
 
 def _types(df: DataFrame) -> dict:
@@ -232,7 +229,6 @@ def economy_annual(gdp: DataFrame, population: DataFrame, gini: DataFrame) -> Da
         dim_column="id_uf",
         width=2,
         on=["ano"],
-        max_broadcast_rows=STATE_TABLE_MAX_ROWS,
     )
     return with_gini.groupBy(*YEAR_KEY).agg(
         F.max("pib_per_capita").alias("pib_per_capita"),
@@ -277,7 +273,7 @@ def education_scores(proficiency: DataFrame, literacy: DataFrame) -> DataFrame:
         parsed_double(literacy, "taxa_alfabetizacao").alias("taxa_alfabetizacao"),
     )
     joined = scores.join(
-        broadcast_if_bounded(rates, STATE_TABLE_MAX_ROWS), ["sigla_uf", "ano"], "left"
+        rates, ["sigla_uf", "ano"], "left"
     )
     return joined.select(
         "id_municipio", "sigla_uf", "ano", "proficiencia_media", "taxa_alfabetizacao"

@@ -22,6 +22,7 @@ readers and for reruns:
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -34,6 +35,7 @@ from pyspark.sql.types import StructType
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    "multiLine": "true",  # text may hold line breaks
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -81,6 +83,8 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not context.master.startswith("local") and not re.match(r"(?!file:)[a-z0-9]+:", warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_panorama_work"
     if not context.getCheckpointDir():
         context.setCheckpointDir(configured)

@@ -1,3 +1,4 @@
+import pytest
 """Exact and approximate medians against a brute-force answer, and imputation."""
 
 import math
@@ -65,7 +66,7 @@ def test_no_non_null_value_changes(spark):
 def test_exact_median_narrows_a_wide_band_before_reading_it(spark):
     values = [float(i * 37 % 10007) for i in range(20000)] + [None] * 7
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_lower_medians(df, ["x"], accuracy=100, max_band_values=10)["x"]
+    got = exact_lower_medians(df, ["x"], accuracy=100)["x"]
     assert got == brute_lower_median(values)
 
 
@@ -77,3 +78,12 @@ def test_exact_medians_of_several_columns_at_once(spark):
         "a": brute_lower_median([r[0] for r in rows]),
         "b": brute_lower_median([r[1] for r in rows]),
     }
+
+
+@pytest.mark.parametrize("accuracy", [4, 100_000])
+def test_exact_median_counts_nan_as_largest(spark, accuracy):
+    nan = float("nan")
+    few = spark.createDataFrame([(x,) for x in [3.0, nan, 1.0, 2.0, nan, 5.0, 4.0, 4.0, 2.0]], "x double")
+    assert exact_lower_medians(few, ["x"], accuracy)["x"] == 4.0
+    half = spark.range(3000).selectExpr("if(id % 2 = 0, double('NaN'), double(id)) as x")
+    assert exact_lower_medians(half, ["x"], accuracy)["x"] == 2999.0
