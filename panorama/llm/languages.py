@@ -24,6 +24,8 @@ UNKNOWN = "und"
 #: Most labelled texts of each language that the model learns from.
 TEXTS_PER_LANGUAGE = 120
 ROUNDS = 25
+#: Text that is labelled at once; its features take about a hundred times as much memory.
+BLOCK_BYTES = 3 << 19
 _WEIGHTS = 1 << 16
 _LONGEST = 4
 _LETTER = re.compile(r"[^\W\d_]")
@@ -46,7 +48,7 @@ class _Words(NamedTuple):
 
 
 def _blocks_of_words(texts: pa.Array | Sequence[str | None]) -> Iterator[tuple[int, _Words]]:
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, BLOCK_BYTES):
         keys, first, which = np.unique(word_keys(block), return_index=True, return_inverse=True)
         start, end = block.start[first], block.end[first]
         size = end - start + 2  # with a border on each side

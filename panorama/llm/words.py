@@ -59,15 +59,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray | list[str | None]) -> Iterator[TextBlock]:
-    """Cut texts into blocks of whole texts of about BLOCK_BYTES, with their words."""
+def text_blocks(
+    texts: pa.Array | pa.ChunkedArray | list[str | None], block_bytes: int = BLOCK_BYTES
+) -> Iterator[TextBlock]:
+    """Cut texts into blocks of whole texts of about block_bytes, with their words."""
     array = text_array(texts)
     if not len(array):
         return
     data, bounds = text_bytes(array)
     first = 0
     while first < len(array):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, "right")) - 1)
         part, inner = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         held = np.zeros(len(part) + 1, dtype=bool)  # whether a word goes on at this byte
         np.logical_not(_SPACE[part], out=held[:-1])
