@@ -22,7 +22,7 @@ from panorama.operators.medians import (
     fill_with,
     median_report,
 )
-from panorama.plans import features, panels, refresh
+from panorama.plans import coverage, features, lateness, panels, refresh
 from panorama.plans.features import DEFAULT_NOW, FEATURE_COLUMNS, FEATURE_SCHEMA, NUMERIC_MEASURES
 from panorama.sources.catalog import SourceCatalog, load_feature_sources
 from panorama.sources.tables import export_csv, fresh_location, read_csv, read_stored, work_dir
@@ -123,6 +123,38 @@ def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job movements declared late per month, with their net balance and share."""
+    return lateness.late_declarations(sources_for(spark, data_dir).employment)
+
+
+def payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments by the months between accrual and reference month, per register."""
+    s = sources_for(spark, data_dir)
+    names = ("payments_old", "payments_new", "payments_bpc")
+    return lateness.payment_delay({name: getattr(s, name) for name in names})
+
+
+def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows loaded after newer months, and the lookback that reaches them."""
+    return lateness.late_payments(catalog_for(spark, data_dir).read_table("payment_arrivals"))
+
+
+def annual_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly figures that a source states with different values."""
+    return coverage.annual_conflicts(sources_for(spark, data_dir))
+
+
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which panels have a row for each municipality and year."""
+    return coverage.feature_coverage(sources_for(spark, data_dir))
+
+
+def beneficiary_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, continuing, returning and leaving beneficiaries per municipality-month."""
+    return coverage.beneficiary_turnover(features.payment_rows(sources_for(spark, data_dir)))
+
+
 # --- assembly ------------------------------------------------------------------
 
 

@@ -65,8 +65,8 @@ def _fallback_type(df: DataFrame, preferred: str, fallback: str):
 # --- payments -----------------------------------------------------------------
 
 
-def normalize_payments(df: DataFrame) -> DataFrame:
-    """One payment register in the common typed shape.
+def normalize_payments(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One payment register in the common typed shape, with the columns of ``keep`` as they are.
 
     Year and month take the reference value, else the accrual value, each
     independently; the choice is made before parsing, so an unparsable
@@ -89,6 +89,7 @@ def normalize_payments(df: DataFrame) -> DataFrame:
         blank_to_null(F.col("cpf_favorecido")).alias("cpf_favorecido"),
         blank_to_null(F.col("nis_favorecido")).alias("nis_favorecido"),
         parsed_double(df, "valor_parcela").alias("valor_parcela"),
+        *keep,
     )
 
 

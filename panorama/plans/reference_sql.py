@@ -463,3 +463,115 @@ FROM (SELECT COUNT(*) AS c FROM {table} GROUP BY ALL_COLUMNS) g"""
     .replace("ALL_COLUMNS", ", ".join(f'"{c}"' for c, _ in cols))
     for table, cols in SOURCE_TABLE_COLUMNS.items()
 )
+
+LATE_DECLARATIONS_SQL = """
+SELECT CAST(ano AS BIGINT) AS ano, CAST(mes AS BIGINT) AS mes, COUNT(*) AS total_linhas,
+       COUNT(*) FILTER (WHERE indicador_fora_prazo = 1) AS linhas_fora_prazo,
+       CAST(SUM(saldo_movimentacao) FILTER (WHERE indicador_fora_prazo = 1) AS BIGINT)
+           AS saldo_fora_prazo,
+       COUNT(*) FILTER (WHERE indicador_fora_prazo = 1) * 100.0::DOUBLE / COUNT(*)
+           AS percentual_fora_prazo
+FROM employment
+WHERE id_municipio IS NOT NULL AND ano IS NOT NULL AND mes BETWEEN 1 AND 12
+GROUP BY 1, 2
+"""
+
+
+def _accrual_rows(table: str, text: bool) -> str:
+    periods = ["ano_referencia", "mes_referencia", "ano_competencia", "mes_competencia"]
+    columns = ", ".join(f"{_int_text(c) if text else c} AS {c}" for c in periods)
+    amount = _num_text("valor_parcela") if text else "valor_parcela"
+    return f"SELECT '{table}' AS tabela, {columns}, {amount} AS valor FROM {table}"
+
+
+PAYMENT_DELAY_SQL = f"""
+SELECT tabela, ano_referencia AS ano, mes_referencia AS mes,
+       (ano_referencia - ano_competencia) * 12 + mes_referencia - mes_competencia AS meses_atraso,
+       COUNT(*) AS linhas, SUM(valor) AS valor_pago
+FROM ({_accrual_rows('payments_old', True)}
+      UNION ALL {_accrual_rows('payments_new', False)}
+      UNION ALL {_accrual_rows('payments_bpc', False)}) r
+WHERE ano_referencia IS NOT NULL AND ano_competencia IS NOT NULL
+  AND mes_referencia BETWEEN 1 AND 12 AND mes_competencia BETWEEN 1 AND 12
+GROUP BY ALL
+"""
+
+LATE_PAYMENTS_SQL = """
+WITH loads AS (
+    SELECT registro, COALESCE(ano_referencia, ano_competencia) AS ano,
+           COALESCE(mes_referencia, mes_competencia) AS mes, carregado_em,
+           COUNT(*) AS linhas, SUM(valor_parcela) AS valor
+    FROM payment_arrivals
+    GROUP BY ALL
+), dated AS (
+    SELECT *, make_date(ano, mes, 1) AS inicio
+    FROM loads WHERE ano IS NOT NULL AND mes BETWEEN 1 AND 12
+), late AS (
+    SELECT * FROM dated d
+    WHERE EXISTS (SELECT 1 FROM dated n
+                  WHERE n.registro = d.registro AND n.inicio > d.inicio
+                    AND n.carregado_em < d.carregado_em AND n.inicio <= n.carregado_em)
+), lookbacks AS (
+    SELECT inicio, dia, MIN(n) AS n
+    FROM (SELECT DISTINCT inicio, CAST(carregado_em AS DATE) AS dia FROM late) l, range(0, 2000) m(n)
+    WHERE inicio >= dia - to_months(CAST(n AS INTEGER))
+    GROUP BY ALL
+)
+SELECT registro, ano, mes, CAST(SUM(linhas) AS BIGINT) AS linhas_atrasadas,
+       SUM(valor) AS valor_atrasado, MAX(n) AS meses_retroativos
+FROM late JOIN lookbacks b ON b.inicio = late.inicio AND b.dia = CAST(carregado_em AS DATE)
+GROUP BY registro, ano, mes
+"""
+
+
+def _stated_values(table: str, entity: str, measure: str) -> str:
+    return f"""
+    SELECT '{table}' AS tabela, CAST({entity} AS VARCHAR) AS entidade, CAST(ano AS BIGINT) AS ano,
+           COUNT(DISTINCT {measure}) AS valores, CAST(MIN({measure}) AS DOUBLE) AS menor_valor,
+           CAST(MAX({measure}) AS DOUBLE) AS maior_valor
+    FROM {table} GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT {measure}) > 1"""
+
+
+ANNUAL_CONFLICTS_SQL = " UNION ALL ".join(
+    [
+        _stated_values("gdp", "id_municipio", "pib"),
+        _stated_values("population", "id_municipio", "populacao"),
+        _stated_values("gini", "id_uf", "gini_pib"),
+        _stated_values("literacy", "sigla_uf", "taxa_alfabetizacao"),
+    ]
+)
+
+FEATURE_COVERAGE_SQL = f"""
+WITH keys AS (
+    SELECT id_municipio, ano, mes, 1 AS painel FROM ({BENEFITS_MONTHLY_SQL}) b
+    UNION ALL SELECT id_municipio, ano, mes, 2 FROM ({EMPLOYMENT_MONTHLY_SQL}) e
+    UNION ALL SELECT id_municipio, ano, 12, 3 FROM ({POPULATION_PANEL_SQL}) p
+    UNION ALL SELECT id_municipio, ano, 12, 4 FROM ({ECONOMY_ANNUAL_SQL}) c
+    UNION ALL SELECT id_municipio, ano, 12, 5 FROM ({EDUCATION_ANNUAL_SQL}) s
+    UNION ALL SELECT id_municipio, ano, mes, 6 FROM ({FEATURE_TABLE_SQL}) f
+)
+SELECT id_municipio, ano, bool_or(mes = 12 AND painel = 1), bool_or(mes = 12 AND painel = 2),
+       bool_or(painel = 3), bool_or(painel = 4), bool_or(painel = 5), bool_or(painel = 6)
+FROM keys GROUP BY id_municipio, ano
+"""
+
+BENEFICIARY_TURNOVER_SQL = f"""
+WITH paid AS (
+    SELECT DISTINCT id_municipio, beneficiario_id, ano, mes, ano * 12 + mes AS n
+    FROM ({BENEFICIARY_PAYMENTS_SQL}) b
+), firsts AS (
+    SELECT id_municipio, beneficiario_id, MIN(n) AS n FROM paid GROUP BY ALL
+)
+SELECT p.id_municipio, p.ano, p.mes, COUNT(*) AS quantidade_beneficiarios,
+       COUNT(*) FILTER (WHERE p.n = f.n) AS novos,
+       COUNT(*) FILTER (WHERE b.n IS NOT NULL) AS continuam,
+       COUNT(*) FILTER (WHERE p.n > f.n AND b.n IS NULL) AS retornam,
+       COUNT(*) FILTER (WHERE a.n IS NULL) AS saem
+FROM paid p
+JOIN firsts f USING (id_municipio, beneficiario_id)
+LEFT JOIN paid b ON b.id_municipio = p.id_municipio AND b.beneficiario_id = p.beneficiario_id
+                AND b.n = p.n - 1
+LEFT JOIN paid a ON a.id_municipio = p.id_municipio AND a.beneficiario_id = p.beneficiario_id
+                AND a.n = p.n + 1
+GROUP BY p.id_municipio, p.ano, p.mes
+"""

@@ -11,6 +11,7 @@ SOURCE_TABLES = [
     "payments_old",
     "payments_new",
     "payments_bpc",
+    "payment_arrivals",
     "employment",
     "gdp",
     "population",

@@ -16,6 +16,12 @@ CHECKED = {
     "payments_by_programme": sql.PAYMENTS_BY_PROGRAMME_SQL,
     "exact_repeats": sql.EXACT_REPEATS_SQL,
     "employment_monthly": sql.EMPLOYMENT_MONTHLY_SQL,
+    "late_declarations": sql.LATE_DECLARATIONS_SQL,
+    "payment_delay": sql.PAYMENT_DELAY_SQL,
+    "late_payments": sql.LATE_PAYMENTS_SQL,
+    "annual_conflicts": sql.ANNUAL_CONFLICTS_SQL,
+    "feature_coverage": sql.FEATURE_COVERAGE_SQL,
+    "beneficiary_turnover": sql.BENEFICIARY_TURNOVER_SQL,
     "gdp_per_capita": sql.GDP_PER_CAPITA_SQL,
     "gini_by_state": sql.GINI_BY_STATE_SQL,
     "economy_annual": sql.ECONOMY_ANNUAL_SQL,
