@@ -12,14 +12,15 @@ paragraph's runs of up to three words, so two fingerprints also tell how like tw
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panorama.llm.frames import key_of_row, with_running_total
+from panorama.llm.frames import key_of_row
 from panorama.llm.words import TextBlock, lines, mixed, span_keys, text_blocks, word_keys
 
 SKETCH_LANES = 256
@@ -87,15 +88,6 @@ def _encoded(rows: np.ndarray) -> pa.Array:
     return pa.array([base64.b64encode(row).decode() for row in rows], pa.string())
 
 
-def _binary(rows: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in rows], pa.binary())
-
-
-def _rows(column: pa.Array) -> np.ndarray:
-    held = b"".join(column.to_pylist())
-    return np.frombuffer(held, np.uint8).reshape(len(column), -1)
-
-
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id and fingerprint (base64) of each document; a null text counts as empty."""
 
@@ -110,29 +102,59 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint string")
 
 
-def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("_before"), batch.column("_head"), _binary(vectors(batch.column("text")))],
-            names=["_key", "_head", "_next"],
-        )
+def _edited(text: str, following: str) -> str:
+    quarter = len(text) // 4
+    return text[: len(text) - quarter] + following[:quarter]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each text with its edited one and with the next document's.
+
+    Rows come in falling order of `_key`, so the next document is the last one with another
+    key. Its first row and that of the present key are all that is carried from batch to batch.
+    """
+    keys, texts, prints = [], [], vectors([])
     for batch in batches:
-        own, edited = vectors(batch.column("text")), vectors(batch.column("_edited"))
-        following = _rows(batch.column("_next"))
-        yield pa.RecordBatch.from_arrays(
-            [
-                *(batch.column(name) for name in ("doc_id", "n_chars", "edited_sha256")),
-                _encoded(own), _encoded(edited),
-                pa.array(likeness(own, edited)), pa.array(likeness(own, following)),
-            ],
-            names=[
-                "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                "near_edited", "near_next",
-            ],
-        )
+        carried = len(texts)
+        ahead = batch.column("_ahead").to_pylist()
+        keys = keys + list(zip(ahead, batch.column("_key").to_pylist(), strict=True))
+        texts = texts + batch.column("text").to_pylist()
+        prints = np.vstack([prints, vectors(batch.column("text"))])
+        first = np.array([i for i, key in enumerate(keys) if not i or key != keys[i - 1]], dtype=np.int64)
+        group = np.searchsorted(first, np.arange(len(keys)), "right") - 1
+        own = carried + np.flatnonzero(~np.array(ahead, dtype=bool))
+        if len(own):
+            following = first[group[own] - 1]
+            edited = [_edited(texts[i], texts[j]) for i, j in zip(own, following, strict=True)]
+            edited_prints = vectors(edited)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(own - carried)),
+                    pa.array([len(texts[i]) for i in own], pa.int64()),
+                    pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
+                    _encoded(prints[own]), _encoded(edited_prints),
+                    pa.array(likeness(prints[own], edited_prints)),
+                    pa.array(likeness(prints[own], prints[following])),
+                ],
+                names=[
+                    "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                    "near_edited", "near_next",
+                ],
+            )
+        last = first[-2:]
+        keys, texts, prints = [keys[i] for i in last], [texts[i] for i in last], prints[last]
+
+
+def _range_of(key: Column, starts: Sequence[int]) -> Column:
+    """Place of the last of the sorted starts that is not above the key, by halving steps."""
+    steps = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+    held = F.array(*[F.lit(start).cast("long") for start in starts])
+    found = F.aggregate(
+        F.array(*map(F.lit, steps)),
+        F.lit(0),
+        lambda n, step: F.when(F.get(held, n + step - 1) <= key, n + step).otherwise(n),
+    )
+    return found - 1
 
 
 def edit_check(docs: DataFrame) -> DataFrame:
@@ -141,42 +163,33 @@ def edit_check(docs: DataFrame) -> DataFrame:
     The last floor(n/4) characters of a text give way to as many of the next document's
     first ones, in the order of doc_id; after the last comes the first. Null texts count as
     empty. Rows with the same doc_id all stay; as the next document they count once, with
-    the least of their heads. Rows without doc_id go by a key of their text.
+    the least of their texts. Rows without doc_id go by a key of their text.
+
+    Texts are shuffled once, by ranges of doc_id. A range also gets the first document of the
+    range after it, so each task has the next document of all its own.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "_key", key_of_row()
+    spark = docs.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [F.lit(i / ranges) for i in range(ranges)]
+    borders = docs.select(key_of_row().alias("_key")).agg(
+        F.min("_key"), F.percentile_approx("_key", F.array(*cuts), F.lit(max(10_000, 10 * ranges)))
     )
-    sizes = docs.select(key_of_row().alias("_key"), F.length("text").alias("_n"))
-    ids = sizes.groupBy("_key").agg(F.max("_n").alias("_n")).withColumn("_one", F.lit(1))
-    placed = with_running_total(ids, ["_key"], "_one", "_place", "document-order")
-    count = placed.count()
-    before = placed.select(
-        F.col("_key").alias("_before"),
-        F.coalesce(F.floor(F.col("_n") / 4), F.lit(0)).cast("int").alias("_wanted"),
-        ((F.col("_place") + 1) % max(count, 1)).alias("_place"),
-    )
-    order = placed.select("_key", "_place").join(before, "_place").drop("_place")
-    heads = (
-        texts.join(order, "_key")
-        .select("_before", F.expr("substring(text, 1, _wanted)").alias("_head"), "text")
-        .mapInArrow(_heads, "_key long, _head string, _next binary")
-        .groupBy("_key")
-        .agg(F.min(F.struct("_head", "_next")).alias("_following"))
-    )
-    n, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    least, others = borders.first()
+    starts = sorted({least, *(others or [])} - {None}) or [0]
+
+    key, found = F.col("_key"), F.col("_range")
+    before = F.when(found == 0, F.lit(len(starts) - 1)).otherwise(found - 1)
+    own = F.struct(found.alias("range"), F.lit(False).alias("ahead"))
+    also = F.struct(before.alias("range"), F.lit(True).alias("ahead"))
+    is_start = F.get(F.array(*[F.lit(start).cast("long") for start in starts]), found) == key
     return (
-        texts.join(heads, "_key")
-        .select(
-            "doc_id",
-            "text",
-            n.cast("long").alias("n_chars"),
-            F.concat(
-                F.substring("text", F.lit(1), n - quarter),
-                F.substring("_following._head", F.lit(1), quarter),
-            ).alias("_edited"),
-            F.col("_following._next").alias("_next"),
-        )
-        .withColumn("edited_sha256", F.sha2("_edited", 256))
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key_of_row().alias("_key"))
+        .withColumn("_range", _range_of(key, starts))
+        .withColumn("_to", F.explode(F.when(is_start, F.array(own, also)).otherwise(F.array(own))))
+        .select("doc_id", "text", "_key", "_to.range", F.col("_to.ahead").alias("_ahead"))
+        .repartitionById(len(starts), "range")
+        .sortWithinPartitions("range", F.desc("_ahead"), F.desc("_key"), "text")
+        .select("doc_id", "text", "_key", "_ahead")
         .mapInArrow(
             _compared,
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_chars long, "
