@@ -20,6 +20,9 @@ _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Words whose ids a worker keeps before it starts anew: about 50 MB.
 WORDS_KEPT = 1_000_000
 _WORDS_AT_ONCE = 4096
+#: A space and then neither white space nor controls: such words keep their ids between line breaks.
+_PLAIN = r"^ [^\p{Z}\p{C}]+$"
+_WORDS_JOINED = 64
 _TOKENS_AT_ONCE = 2_000_000
 
 
@@ -43,6 +46,7 @@ class _KnownWords:
 
     def __init__(self, path: str) -> None:
         self.path = path
+        self.line_break = tokenizer(path).encode("\n", add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -58,20 +62,41 @@ class _KnownWords:
         missing = place.is_null().to_numpy(zero_copy_only=False)
         place = place.fill_null(0).to_numpy().astype(np.int64)
         if missing.any():
-            place[missing] = len(self.words) + np.arange(missing.sum())
-            self._learn(words.filter(pa.array(missing)))
+            new = np.flatnonzero(missing)
+            plain = pc.match_substring_regex(words.take(pa.array(new)), _PLAIN).to_numpy(zero_copy_only=False)
+            for joined in (True, False):
+                some = new[plain == joined]
+                place[some] = len(self.words) + np.arange(len(some))
+                self._learn(words.take(pa.array(some)), joined)
         return place
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, joined: bool) -> None:
         ids, sizes = [self.ids], [self.size]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             some = words[at : at + _WORDS_AT_ONCE].to_pylist()
-            found = [x.ids for x in tokenizer(self.path).encode_batch_fast(some, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+            found = (self._encode_joined(some) if joined else None) or self._encode_each(some)
+            ids.append(found[0])
+            sizes.append(found[1])
         self.ids, self.size = np.concatenate(ids), np.concatenate(sizes)
         self.words = pa.concat_arrays([self.words, words])
 
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after another, and the number of ids of each."""
+        found = [x.ids for x in tokenizer(self.path).encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The same with less work, many words to a text; None if line breaks don't part their ids."""
+        if len(self.line_break) != 1:
+            return None
+        texts = ["\n".join([*words[at : at + _WORDS_JOINED], ""]) for at in range(0, len(words), _WORDS_JOINED)]
+        ids, _ = self._encode_each(texts)
+        ends = np.flatnonzero(ids == self.line_break[0])
+        if len(ends) != len(words):
+            return None
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
 
 @lru_cache(maxsize=1)
 def _known_words(path: str) -> _KnownWords:
