@@ -1,15 +1,18 @@
 """Take the article out of a web page by judging its blocks of text.
 
 A page falls into blocks at its block elements. The first pass judges each by itself: blocks
-in menus, forms, comments and the like, and blocks made of links, are boilerplate; long ones
-with many stop words are text. The second pass settles the short and doubtful ones, which
-take the label of the nearest judged neighbours. An article or main element helps where a
-page has one: what lies outside is boilerplate, and its edges count as text.
+in menus, forms, comments and the like, and blocks made of links, are boilerplate. Long ones
+are text if they have many function words, and boilerplate if they have hardly any and no
+sentence. Where a page's sentences have few function words its language has no list, and all
+long blocks with sentences count as text. The second pass settles the others by their judged
+neighbours, long ones first. An article or main element helps where a page has one: what lies
+outside is boilerplate, and its edges count as text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -17,20 +20,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-#: Frequent words without a subject, in English, German, French, Spanish, Italian and Portuguese.
-STOP_WORDS = frozenset(
-    """
-    the of and to in a is that for it as was with be by on not he this are or his from at which but
-    der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an
-    de la le et les des en un du une que est pour qui dans par plus au sur ne se ce il sont
-    el los las del y por con una su para es al lo como más o pero sus
-    di che è e per un non sono della si da nel alla gli
-    do da em um os no na uma são com não dos mais ao
-    """.split()
-)
+from panorama.llm.stop_words import STOP_WORDS
+
 #: Text shorter than this says little about itself.
 SHORT = 70
+#: Long blocks with this share of function words are text. Those under the low one are not,
+#: unless they hold sentences.
 STOP_SHARE = 0.25
+STOP_SHARE_LOW = 0.1
 LINK_SHARE = 0.4
 
 _BLOCKS = frozenset(
@@ -54,6 +51,12 @@ _MARKS = frozenset(
 )
 _MARK = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"[^\W\d_]+")
+_SENTENCE_END = re.compile(r"""[.!?…]["'”’»)]*(?:\s|$)|[。！？।۔؟።]""")
+#: The languages in which a word is a function word.
+_LANGUAGES: dict[str, tuple[str, ...]] = defaultdict(tuple)
+for _language, _words in STOP_WORDS.items():
+    for _word in _words.split():
+        _LANGUAGES[_word] += (_language,)
 
 
 class Block(NamedTuple):
@@ -146,46 +149,77 @@ def blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _first_pass(block: Block, whole_page: bool) -> bool | None:
+def _function_words(text: str) -> tuple[Counter[str], int]:
+    """Number of function words by language, and of all words."""
+    words = _WORD.findall(text.lower())
+    return Counter(language for word in words for language in _LANGUAGES.get(word, ())), len(words)
+
+
+def _share(counts: list[tuple[Counter[str], int]]) -> float:
+    """Share of function words, in the language that has the most."""
+    found = sum((by_language for by_language, _ in counts), Counter())
+    return max(found.values(), default=0) / max(sum(words for _, words in counts), 1)
+
+
+def _first_pass(found: list[Block]) -> list[bool | None]:
     """True for text, False for boilerplate, None for what the neighbours must tell."""
-    if block.dropped or not (whole_page or block.article):
-        return False
-    if block.linked > LINK_SHARE * len(block.text):
-        return False
-    if len(block.text) < SHORT:
-        return None
-    words = _WORD.findall(block.text.lower())
-    if sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words) > 0:
-        return True
-    return None if block.article else False
+    whole_page = not any(block.article and not block.dropped for block in found)
+    verdicts: list[bool | None] = []
+    long = {}
+    for at, block in enumerate(found):
+        outside = block.dropped or not (whole_page or block.article)
+        verdicts.append(False if outside or block.linked > LINK_SHARE * len(block.text) else None)
+        if verdicts[at] is None and not block.article and len(block.text) >= SHORT:
+            long[at] = _function_words(block.text)
+    # Some languages end no sentence with a mark; where no block has one, all may be sentences.
+    sentences = {at for at in long if _SENTENCE_END.search(found[at].text)} or set(long)
+    listed = _share([long[at] for at in sentences]) >= STOP_SHARE
+    for at, counts in long.items():
+        share = _share([counts])
+        if share >= STOP_SHARE or (at in sentences and not listed):
+            verdicts[at] = True
+        elif share < STOP_SHARE_LOW and at not in sentences:
+            verdicts[at] = False
+    return verdicts
+
+
+def _neighbours(found: list[Block], verdicts: list[bool | None]) -> list[tuple[int, bool]]:
+    """Distance and label of the nearest judged block before each one."""
+    seen, label, article, result = 0, False, 0, []
+    for block, verdict in zip(found, verdicts, strict=True):
+        if block.article != article:
+            seen, label, article = 0, block.article > 0, block.article
+        seen += 1
+        result.append((seen, label))
+        if verdict is not None and not (block.article and verdict is False):
+            seen, label = 0, verdict
+    return result
+
+
+def _settled(found: list[Block], verdicts: list[bool | None], least: int) -> list[bool | None]:
+    """Judge undecided blocks of at least so many characters by their neighbours.
+
+    Long ones are text if there is text on either side, short ones go with the nearer side.
+    """
+    before = _neighbours(found, verdicts)
+    after = _neighbours(found[::-1], verdicts[::-1])[::-1]
+    result = []
+    for block, verdict, (near, left), (far, right) in zip(found, verdicts, before, after, strict=True):
+        if verdict is None and len(block.text) >= least:
+            if near == far or len(block.text) >= SHORT:
+                verdict = left or right
+            else:
+                verdict = left if near < far else right
+        result.append(verdict)
+    return result
 
 
 def main_text(html: str | None) -> str:
     """The page's main text, one line for each block in page order; empty if there is none."""
     found = blocks(html or "")
-    whole_page = not any(block.article and not block.dropped for block in found)
-    judged = [(block, _first_pass(block, whole_page)) for block in found]
-
-    def nearest(order: list[tuple[Block, bool | None]]) -> list[tuple[int, bool]]:
-        """Distance and label of the nearest judged block before each one."""
-        seen, label, article, result = 0, False, 0, []
-        for block, verdict in order:
-            if block.article != article:
-                seen, label, article = 0, block.article > 0, block.article
-            seen += 1
-            result.append((seen, label))
-            if verdict is not None and not (block.article and verdict is False):
-                seen, label = 0, verdict
-        return result
-
-    before, after = nearest(judged), nearest(judged[::-1])[::-1]
-    kept = []
-    for (block, verdict), (near, left), (far, right) in zip(judged, before, after, strict=True):
-        if verdict is None:
-            verdict = left if near < far else right if far < near else left or right
-        if verdict:
-            kept.append(block.text)
-    return "\n".join(kept)
+    verdicts = _settled(found, _first_pass(found), SHORT)
+    verdicts = _settled(found, verdicts, 0)
+    return "\n".join(block.text for block, kept in zip(found, verdicts, strict=True) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
