@@ -69,17 +69,62 @@ def fitting_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column
     return found
 
 
-def declared_target(url: Column, html: Column) -> Column:
-    """Where a page says it belongs: its canonical link, or else its redirect; null if nowhere."""
-    link = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>)", 1)
-    canonical = F.regexp_extract(link, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    meta = F.regexp_extract(html, r"(?i)(<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>)", 1)
-    redirect = F.regexp_extract(meta, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    target = F.regexp_replace(F.when(canonical != "", canonical).otherwise(redirect), "&amp;", "&")
+def _without_dots(path: Column) -> Column:
+    """A path with its . and .. segments followed."""
+    segments = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+
+    def step(kept: Column, segment: Column) -> Column:
+        above = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+        return (
+            F.when(segment == ".", kept)
+            .when(segment == "..", above)
+            .otherwise(F.concat(kept, F.array(segment)))
+        )
+
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    return F.when(F.locate("/.", path) > 0, followed).otherwise(path)
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The URL that `target` means on the page `url`; null if it is empty or no web address."""
+    site = F.concat(F.lit("http://"), host(url))
+    own = F.when(path(url) == "", F.lit("/")).otherwise(path(url))
+    start = F.regexp_extract(target, r"^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"^[^?#]*(.*)", 1)
+    folder = F.regexp_extract(own, r"^(.*/)", 1)
     return (
-        F.when(target.contains("://"), target)
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("#"), url)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(F.lit("http://"), host(url), target))
+        .when(start == "", F.concat(site, own, rest))
+        .when(start.startswith("/"), F.concat(site, _without_dots(start), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, start)), rest))
+    )
+
+
+def declared_targets(pages: DataFrame) -> DataFrame:
+    """Where pages (url, html) say they belong: source and target for each canonical link and redirect."""
+
+    def value(tag: str, name: str) -> Column:
+        element = F.regexp_extract("html", rf"(?i)(<{tag}\b[^>]*>)", 1)
+        found = F.regexp_extract(element, rf"(?i)\b{name}\s*=\s*[\"']?([^\"'\s>]+)", 1)
+        return F.regexp_replace(found, "&amp;", "&")
+
+    def once(column: Column) -> Column:
+        """The column itself, in a step that later filters don't repeat it below."""
+        return F.explode(F.array(column))
+
+    canonical = value(r"link\b[^>]*\brel\s*=\s*[\"']?canonical", "href")
+    redirect = value(r"meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh", "url")
+    url = F.col("url")
+    found = F.struct(value("base", "href").alias("base"), F.array(canonical, redirect).alias("targets"))
+    return (
+        pages.select("url", once(found).alias("_found"))
+        .select("url", "_found.base", F.explode("_found.targets").alias("_to"))
+        .where("_to != ''")
+        .select("url", "_to", once(F.coalesce(resolved(url, F.col("base")), url)).alias("_base"))
+        .select(url.alias("source"), once(resolved(F.col("_base"), F.col("_to"))).alias("target"))
     )
 
 
@@ -98,8 +143,7 @@ def judge_urls(
         address(F.col("url")).alias("_address"),
     ).withColumn("_rule", rule)
 
-    target = declared_target(F.col("url"), F.col("html"))
-    edges = pages.select(F.col("url").alias("source"), target.alias("target"))
+    edges = declared_targets(pages)
     if redirects is not None:
         edges = edges.union(redirects.select("source", "target"))
     edges = edges.where("target is not null").select(
