@@ -81,11 +81,12 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("_key").slice(block.first, block.count),
+                    batch.column("_text").slice(block.first, block.count),
                     pa.array(names.view(np.int64), mask=empty),
                     pa.array(size),
                     pa.array([row.tobytes() for row in sketch], pa.binary(), mask=empty),
                 ],
-                names=["_key", "text_key", "n_runs", "sketch"],
+                names=["_key", "_text", "text_key", "n_runs", "sketch"],
             )
 
 
@@ -253,19 +254,21 @@ def near_copies(docs: DataFrame) -> DataFrame:
     `class_id` is the least doc_id of all documents that like texts connect with this one, and
     `n_links` the number of different texts that this one is like. Copies of a text are one
     text. Null texts and those without words are like none, so each is its own class. Rows
-    without doc_id go by a negative key of their text, which also stands in `_key`.
+    without doc_id go by a negative key of their text, which also stands in `_key`. As texts
+    may share a doc_id, `_key` and the text's hash `_text` together name a document; `_first`
+    tells whether it stands for its class.
     """
-    keyed = docs.select("doc_id", key_of_row().alias("_key"), "text")
+    keyed = docs.select(key_of_row().alias("_key"), F.xxhash64("text").alias("_text"), "text")
     sets = saved(
-        keyed.select("_key", "text").mapInArrow(
-            _sketched, "_key long, text_key long, n_runs long, sketch binary"
+        keyed.mapInArrow(
+            _sketched, "_key long, _text long, text_key long, n_runs long, sketch binary"
         ),
         "sketches",
     )
     texts = saved(
         sets.where("text_key is not null")
         .groupBy("text_key")
-        .agg(F.min(F.struct("_key", "n_runs", "sketch")).alias("_one"))
+        .agg(F.min(F.struct("_key", "_text", "n_runs", "sketch")).alias("_one"))
         .select("text_key", "_one.*"),
         "texts",
     )
@@ -282,9 +285,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("text_key"), F.col("_blocks"))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
     cells = (
-        keyed.select("_key", "text", key_hash)
+        keyed.select("_key", "_text", "text", key_hash)
         .join(wanted, "_hash", "left_semi")
-        .join(members.join(blocks, "_group"), "_key")
+        .join(members.join(blocks, "_group"), ["_key", "_text"])
         .dropDuplicates(["text_key"])
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
@@ -302,27 +305,31 @@ def near_copies(docs: DataFrame) -> DataFrame:
     linked = components(found.select("text_key", "least")).toDF("text_key", "_class")
     counts = found.groupBy("text_key").agg(F.sum("n_links").alias("n_links"))
     named = (
-        sets.select("_key", "text_key")
+        sets.select("_key", "_text", "text_key")
         .join(counts, "text_key", "left")
         .join(linked, "text_key", "left")
         .withColumn("_class", F.coalesce("_class", "text_key"))
     )
-    first = named.where("text_key is not null").groupBy("_class").agg(F.min("_key").alias("class_id"))
-    named = named.join(first, "_class", "left").select(
+    document = F.struct("_key", "_text")
+    first = named.where("text_key is not null").groupBy("_class").agg(F.min(document).alias("_least"))
+    return named.join(first, "_class", "left").select(
         F.when(F.col("_key") >= 0, F.col("_key")).alias("doc_id"),
-        F.coalesce("class_id", "_key").alias("class_id"),
+        F.coalesce("_least._key", "_key").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "_key",
+        "_text",
+        F.coalesce(F.col("_least") == document, F.lit(True)).alias("_first"),
     )
-    return named
 
 
 def one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents that stand for their classes, those with the least doc_id, once each."""
-    kept = classes.where("_key = class_id").select("_key").distinct()
-    return docs.withColumn("_key", key_of_row()).join(kept, "_key").dropDuplicates(["_key"]).drop("_key")
+    document = ["_key", "_text"]
+    kept = classes.where("_first").select(document).distinct()
+    keyed = docs.withColumns({"_key": key_of_row(), "_text": F.xxhash64("text")})
+    return keyed.join(kept, document).dropDuplicates(document).drop(*document)
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and number of like texts of every document."""
-    return near_copies(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("_key")
+    return near_copies(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("_key", "_text", "_first")
