@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panorama.llm.frames import key_of_row
 
-#: Characters between the beginnings of parts that belong together.
+#: Most characters between the end of a part and the start of another that belongs to it.
 SCOPE = 300
 
 
@@ -94,14 +94,21 @@ def _matches(texts: DataFrame) -> DataFrame:
 
 def _linked(spans: DataFrame) -> DataFrame:
     """Leave out weak spans without their complement within SCOPE."""
-    near = Window.partitionBy("_key", "_hash").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    text = Window.partitionBy("_key", "_hash")
+    before = text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
 
     def is_one(which) -> Column:
         places = [place for place, kind in enumerate(KINDS) if which(kind)]
         return F.col("kind").isin(places)
 
     def has(part: str) -> Column:
-        return F.max(is_one(lambda kind: kind.part == part)).over(near)
+        of_part = is_one(lambda kind: kind.part == part)
+        last_end = F.max(F.when(of_part, F.col("end"))).over(before)
+        next_start = F.min(F.when(of_part, F.col("start"))).over(after)
+        return F.coalesce(last_end >= F.col("start") - SCOPE, F.lit(False)) | F.coalesce(
+            next_start <= F.col("end") + SCOPE, F.lit(False)
+        )
 
     complete = (
         F.when(is_one(lambda kind: not kind.weak), True)
