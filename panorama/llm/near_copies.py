@@ -90,7 +90,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def runs_needed(recall: float = RECALL, depth: int = 3) -> int:
+def runs_needed(recall: float = RECALL, depth: int = DEPTH) -> int:
     """Runs that find a pair at the threshold with this chance, though it is split so often."""
     found = 1.0
     for _ in range(depth):
