@@ -101,6 +101,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ).coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
+    # Borders of the parts come from the keys alone, so documents are packed and shuffled once.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = F.array(*[F.lit(i / parts) for i in range(1, parts)]) if parts > 1 else F.array(F.lit(0.5))
+    borders = ids.agg(F.percentile_approx("_key", cuts, F.lit(max(10_000, 10 * parts)))).first()[0]
+    borders = np.unique(np.array(borders or [], dtype=np.int64))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,8 +115,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 [
                     batch.column("doc_id"), batch.column("_key"), pa.array(np.diff(bounds)),
                     as_binary(control, groups), as_binary(data, data_bounds),
+                    pa.array(np.searchsorted(borders, batch.column("_key").to_numpy(), "right")),
                 ],
-                names=["doc_id", "_key", "n_tokens", "control", "data"],
+                names=["doc_id", "_key", "n_tokens", "control", "data", "part"],
             )
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +133,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     kind = docs.schema["doc_id"].dataType.simpleString()
     stored = "n_tokens long, control binary, data binary"
     (
-        ids.mapInArrow(packed, f"doc_id {kind}, _key long, {stored}")
-        .repartitionByRange("_key")
+        ids.mapInArrow(packed, f"doc_id {kind}, _key long, {stored}, part long")
+        .repartitionById(len(borders) + 1, F.col("part").cast("int"))
         .sortWithinPartitions("_key", "data")
         .mapInArrow(placed, f"doc_id {kind}, {stored}, part long, place long")
         .write.parquet(f"{path}/documents")

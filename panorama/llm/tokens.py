@@ -20,9 +20,9 @@ _WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 #: Words whose ids a worker keeps before it starts anew: about 50 MB.
 WORDS_KEPT = 1_000_000
 _WORDS_AT_ONCE = 4096
-#: A space and then neither white space nor controls: such words keep their ids between line breaks.
-_PLAIN = r"^ [^\p{Z}\p{C}]+$"
 _WORDS_JOINED = 64
+#: Text that is looked at together; its pieces and ids take some ten times as much memory.
+_BYTES_AT_ONCE = 8 << 20
 _TOKENS_AT_ONCE = 2_000_000
 
 
@@ -46,7 +46,8 @@ class _KnownWords:
 
     def __init__(self, path: str) -> None:
         self.path = path
-        self.line_break = tokenizer(path).encode("\n", add_special_tokens=False).ids
+        special = [(i, token.content) for i, token in tokenizer(path).get_added_tokens_decoder().items() if token.special]
+        self.mark = max(special, default=None)
         self._forget()
 
     def _forget(self) -> None:
@@ -63,18 +64,15 @@ class _KnownWords:
         place = place.fill_null(0).to_numpy().astype(np.int64)
         if missing.any():
             new = np.flatnonzero(missing)
-            plain = pc.match_substring_regex(words.take(pa.array(new)), _PLAIN).to_numpy(zero_copy_only=False)
-            for joined in (True, False):
-                some = new[plain == joined]
-                place[some] = len(self.words) + np.arange(len(some))
-                self._learn(words.take(pa.array(some)), joined)
+            place[new] = len(self.words) + np.arange(len(new))
+            self._learn(words.take(pa.array(new)))
         return place
 
-    def _learn(self, words: pa.Array, joined: bool) -> None:
+    def _learn(self, words: pa.Array) -> None:
         ids, sizes = [self.ids], [self.size]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             some = words[at : at + _WORDS_AT_ONCE].to_pylist()
-            found = (self._encode_joined(some) if joined else None) or self._encode_each(some)
+            found = self._encode_joined(some) or self._encode_each(some)
             ids.append(found[0])
             sizes.append(found[1])
         self.ids, self.size = np.concatenate(ids), np.concatenate(sizes)
@@ -87,13 +85,17 @@ class _KnownWords:
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-        """The same with less work, many words to a text; None if line breaks don't part their ids."""
-        if len(self.line_break) != 1:
+        """The same with less work, many words to a text; None if they can't be told apart again.
+
+        A special token stands between them, which tokenizers cut out before anything else.
+        """
+        if self.mark is None:
             return None
-        texts = ["\n".join([*words[at : at + _WORDS_JOINED], ""]) for at in range(0, len(words), _WORDS_JOINED)]
+        mark, between = self.mark
+        texts = [between.join([*words[at : at + _WORDS_JOINED], ""]) for at in range(0, len(words), _WORDS_JOINED)]
         ids, _ = self._encode_each(texts)
-        ends = np.flatnonzero(ids == self.line_break[0])
-        if len(ends) != len(words):
+        ends = np.flatnonzero(ids == mark)
+        if len(ends) != len(words):  # a word holds the mark itself
             return None
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
@@ -130,6 +132,16 @@ def encode(texts: pa.Array | list[str | None], path: str, end_id: int) -> Iterat
     texts = text_array(texts)
     if not len(texts):
         return
+    _, bounds = text_bytes(texts)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _BYTES_AT_ONCE, "right")) - 1)
+        for part in _encode(texts[first:last], path, end_id):
+            yield part._replace(first=first + part.first)
+        first = last
+
+
+def _encode(texts: pa.Array, path: str, end_id: int) -> Iterator[Encoded]:
     pieces, first_piece = _pieces(texts)
     distinct = pieces.dictionary_encode()
     known = _known_words(path)
