@@ -153,9 +153,12 @@ def learn(good: np.ndarray, unjudged: np.ndarray) -> Model:
     return Model(_fitted(good, unjudged, prior), mean, scale, prior)
 
 
-def _sampled_features(docs: DataFrame, most: int) -> np.ndarray:
-    """Features of at most so many texts, the same ones each time; only they reach the driver."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def _sampled_features(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
+    """Features of at most so many texts with these ids, the same ones each time.
+
+    They are chosen by id alone, so texts stay where they are; only features reach the driver.
+    """
+    chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +184,9 @@ def fit(docs: DataFrame, trusted: DataFrame, most: int = TEXTS_TO_LEARN) -> Mode
     At most `most` texts of each kind are used. Documents without doc_id or text are left out.
     """
     docs = docs.select("doc_id", "text").dropna()
-    good = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return learn(_sampled_features(good, most), _sampled_features(docs, most))
+    ids = docs.select("doc_id")
+    good = trusted.select("doc_id").join(ids, "doc_id", "left_semi")
+    return learn(_sampled_features(docs, good, most), _sampled_features(docs, ids, most))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
