@@ -73,6 +73,8 @@ def _rows(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.xxhash64(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))).alias("_id"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_bytes"),
     )
+    # Each step reads the one before it twice, so each is stored.
+    ids = saved(ids, "turn-ids")
     placed = with_places(ids, ["_id"])
     slot = F.col("place") % ROW_TURNS
     rows = (
@@ -84,9 +86,9 @@ def _rows(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         )
         .withColumns({"node": F.xxhash64("row", *_TURNS), "own_bytes": F.col("bytes")})
     )
-    rows = _so_far(rows, "row", ["row"], ["bytes"], ["node"])
+    rows = _so_far(saved(rows, "turns-in-rows"), "row", ["row"], ["bytes"], ["node"])
     rows = rows.withColumns({name: F.col(name) + F.col("bytes") for name in _BEFORE})
-    turnless = conversations.select("conv_id").dropna().distinct().join(rows.select("conv_id"), "conv_id", "left_anti")
+    turnless = conversations.select("conv_id").dropna().distinct().join(ids, "conv_id", "left_anti")
     empty = {name: F.lit(0).cast("long") for name in ("row", "node", "bytes", "own_bytes", *_BEFORE)}
     return rows.unionByName(turnless.withColumns(empty), allowMissingColumns=True)
 
@@ -173,7 +175,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     if conversations is None:
         conversations = turns.select("conv_id")
-    rows = saved(_rows(turns, conversations), "turns-in-rows")
+    rows = saved(_rows(turns, conversations), "conversations-in-rows")
     nodes = saved(_rolled(rows), "nodes")
 
     # The first node that belongs to a conversation hangs on one of a smaller conversation.
