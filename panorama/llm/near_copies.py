@@ -4,8 +4,10 @@ Two texts are like if the sets of their five-word runs have a Jaccard similarity
 more. A sketch of 128 least hash values stands for each set. Each run of the join splits all
 texts again and again by sketch values chosen at random for each node: a text follows every
 chosen value, on average 1 / 0.8 of them, so like texts tend to stay together and others
-part. Small nodes are compared in full; runs repeat until a pair at the threshold is found
-with the wanted recall.
+part. Small nodes are compared in full. In a large one all texts are compared with one of them,
+the pivot. Those surely like it are settled: whatever is like them is still much like the
+pivot, and so linked to it as well. The others are split on, until no large node is left. Runs
+repeat until a pair at the threshold is found with the wanted recall.
 
 What the sketches bring together is then compared exactly, all with all within a group, which
 also finds pairs that no path has. Large groups are split into blocks that are compared in
@@ -15,8 +17,9 @@ separate tasks; only the number of links of each text and a spanning forest leav
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +38,22 @@ SKETCH = 128
 _SKETCH_LIKE = 0.65
 #: Texts of a node that are compared instead of split again.
 SMALL = 40
-#: Splits until a node counts as one group; unlike texts hardly ever stay together so long.
+#: Splits that the number of runs allows for. Texts of larger crowds are split more often.
 DEPTH = 5
+#: Runs that go one by one before the others go together.
+SINGLE_RUNS = 3
+#: Share of equal sketch values from which a text is linked to its node's pivot, and from which
+#: it needs no further splits: of texts x and y that are 0.8 alike, y can be only so much less
+#: like the pivot than x. After DEPTH splits every linked text is settled, else crowds of half
+#: like texts would go on multiplying; pairs at that edge are left to the other runs.
+_PIVOT_LINKED = 0.5
+_PIVOT_SETTLED = 0.8
 #: Texts, and five-word runs, of a block of a group.
 BLOCK_TEXTS = 1000
 BLOCK_RUNS = 2_000_000
-#: Different hashes of document keys by which texts without a like one are told early.
-KEY_HASHES = 1 << 19
+#: Most hashes of documents with like ones that are sent to all tasks, some 100 MB. Beyond it
+#: more texts are shuffled than need be, and the result stays the same.
+KEY_HASHES = 1 << 22
 
 _FACTORS = (mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mixed(np.arange(SKETCH, dtype=np.uint64) + np.uint64(1 << 40)).astype(np.uint32)
@@ -103,23 +115,27 @@ def _sketches(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(held, dtype="<u4").reshape(len(batch), SKETCH)
 
 
-_SPLIT = "node long, text_key long"
-
-
 def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each text from its node along the sketch values that are chosen there."""
     bar = np.uint64(int((1 << 64) / (LIKE * SKETCH)))
     step = mixed(np.arange(SKETCH, dtype=np.uint64) + np.uint64(1 << 50))
     for batch in batches:
-        keep = "sketch" in batch.schema.names and "_keep" in batch.schema.names
         node = batch.column("node").to_numpy().view(np.uint64)
         row, value = np.nonzero(mixed(node[:, None] + step) < bar)
         chosen = _sketches(batch)[row, value].astype(np.uint64)
         child = mixed(mixed(node[row] + step[value]) + chosen)
-        columns = {"node": pa.array(child.view(np.int64)), "text_key": batch.column("text_key").take(pa.array(row))}
-        if keep:
-            columns["sketch"] = batch.column("sketch").take(pa.array(row))
-        yield pa.RecordBatch.from_pydict(columns)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(child.view(np.int64)), batch.column("text_key").take(pa.array(row))], names=["node", "text_key"]
+        )
+
+
+def _by_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare texts with the pivot of their node: the share of equal sketch values."""
+    for batch in batches:
+        pivots = _sketches(pa.RecordBatch.from_arrays([batch.column("pivot_sketch")], names=["sketch"]))
+        alike = (_sketches(batch) == pivots).mean(axis=1)
+        columns = {name: batch.column(name) for name in ("node", "text_key", "pivot", "sketch")}
+        yield pa.RecordBatch.from_pydict(columns | {"alike": pa.array(alike)})
 
 
 def _least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -172,25 +188,15 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(rest)
 
 
-def _candidate_links(texts: DataFrame) -> DataFrame:
-    """Links between texts (text_key, sketch) that may be like, enough to connect all that are."""
-    spark = texts.sparkSession
-    roots = spark.range(1, runs_needed() + 1, numPartitions=1).select(F.xxhash64("id").alias("node")).collect()
-    root = F.explode(F.array(*[F.lit(row["node"]) for row in roots])).alias("node")
-    nodes = texts.select(root, "text_key", "sketch").mapInArrow(_children, _SPLIT)
-    links = []
-    for depth in range(1, DEPTH + 1):
-        counts = nodes.groupBy("node").agg(F.count("*").alias("_n")).where("_n > 1")
-        held = nodes.join(counts, "node")
-        if depth == DEPTH:
-            links.append(
-                nodes.join(nodes.groupBy("node").agg(F.min("text_key").alias("b")), "node")
-                .where("text_key != b")
-                .select(F.col("text_key").alias("a"), "b")
-            )
-            break
-        held = held if "sketch" in nodes.columns else held.join(texts, "text_key")
-        held = saved(held.select("node", "text_key", "sketch", "_n"), "nodes")
+def _links_of_runs(texts: DataFrame, roots: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Links that some runs find, and the texts (text_key) that are settled by a lesser one."""
+    split = "node long, text_key long"
+    root = F.explode(F.array(*map(F.lit, roots))).alias("node")
+    nodes = texts.select(root, "text_key", "sketch").mapInArrow(_children, split)
+    links, settled = [], []
+    for depth in count(1):
+        counts = nodes.groupBy("node").agg(F.count("*").alias("_n"), F.min("text_key").alias("pivot")).where("_n > 1")
+        held = saved(nodes.join(counts, "node").join(texts, "text_key"), "nodes")
         links.append(
             held.where(F.col("_n") <= SMALL)
             .select("node", "text_key", "sketch")
@@ -199,14 +205,33 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
             .mapInArrow(_compared, "a long, b long")
         )
         large = held.where(F.col("_n") > SMALL)
-        if large.isEmpty():
-            break
-        nodes = saved(
-            large.select("node", "text_key", "sketch", F.lit(True).alias("_keep")).mapInArrow(
-                _children, _SPLIT + ", sketch binary"
-            ),
-            "children",
+        pivots = large.where("text_key = pivot").select("node", F.col("sketch").alias("pivot_sketch"))
+        judged = saved(
+            large.join(pivots, "node").mapInArrow(_by_pivot, f"{split}, pivot long, sketch binary, alike double"),
+            "judged",
         )
+        links.append(judged.where(F.col("alike") >= _PIVOT_LINKED).select("text_key", "pivot"))
+        settled.append(judged.where((F.col("alike") >= _PIVOT_SETTLED) & (F.col("text_key") > F.col("pivot"))).select("text_key"))
+        rest = judged.where(F.col("alike") < (_PIVOT_SETTLED if depth < DEPTH else _PIVOT_LINKED))
+        if rest.isEmpty():
+            return reduce(DataFrame.union, links), reduce(DataFrame.union, settled).distinct()
+        nodes = saved(rest.select("node", "text_key", "sketch").mapInArrow(_children, split), "children")
+
+
+def _candidate_links(texts: DataFrame) -> DataFrame:
+    """Links between texts (text_key, sketch) that may be like, enough to connect all that are.
+
+    The first runs go one by one, and what a pivot has settled stays out of all later ones. So
+    a large group of near copies costs a few rows for each member, not some for every run.
+    """
+    spark = texts.sparkSession
+    roots = [row[0] for row in spark.range(1, runs_needed() + 1, numPartitions=1).select(F.xxhash64("id")).collect()]
+    links = []
+    for some in [*([root] for root in roots[:SINGLE_RUNS]), roots[SINGLE_RUNS:]]:
+        found, settled = _links_of_runs(texts, some)
+        links.append(found)
+        if some != roots[SINGLE_RUNS:]:
+            texts = saved(texts.join(settled, "text_key", "left_anti"), "unsettled")
     return reduce(DataFrame.union, links)
 
 
@@ -278,9 +303,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     blocks = members.groupBy("_group").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_runs") / BLOCK_RUNS)).alias("_blocks")
     )
-    # Most texts have no like one. Those whose hash no member has are left out before the join;
-    # the hashes are at most KEY_HASHES, so each task can hold them.
-    key_hash = F.pmod(F.xxhash64("_key"), F.lit(KEY_HASHES)).alias("_hash")
+    # Most texts have no like one. Those whose hash no member has are left out before the join.
+    # With 16 hashes for each member few others pass, as long as each task can hold the members'.
+    held = members.count()
+    hashes = 16 * held + 1 if held <= KEY_HASHES else KEY_HASHES
+    key_hash = F.pmod(F.xxhash64("_key"), F.lit(hashes)).alias("_hash")
     wanted = F.broadcast(members.select(key_hash).distinct())
     own = F.pmod(F.xxhash64("text_key"), F.col("_blocks"))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
