@@ -8,7 +8,6 @@ Forward and backward sums give each word's probabilities, given all the text aro
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -28,7 +27,6 @@ ROUNDS = 25
 BLOCK_BYTES = 3 << 19
 _WEIGHTS = 1 << 16
 _LONGEST = 4
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Model(NamedTuple):
@@ -198,7 +196,7 @@ def _judged(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-12)
         best = shares.argmax(axis=1)
         for i, text in enumerate(texts[first : first + len(best)].to_pylist()):
-            if text and _LETTER.search(text):
+            if text and any(map(str.isalpha, text)):  # stops at the first letter
                 names[first + i] = model.languages[best[i]]
                 sure[first + i] = min(1.0, shares[i, best[i]])
     return names, sure
