@@ -162,13 +162,13 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, seed: int = 7) -> Dat
     nothing. A null source is a source, the last one. Rows that repeat are judged one by one.
     The same rows and seed give the same mix, in whatever order they are stored.
     """
-    sizes = saved(
-        docs.select(
-            "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
-            F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("_place"),
-        ),
-        "sizes",
+    sizes = docs.select(
+        "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
+        F.xxhash64("text").alias("text_hash"), F.lit(1).alias("_one"),
     )
+    # A row goes by its place in this order, which only rows that are equal can swap.
+    placed = with_running_total(sizes, ["doc_id", "text_hash", "source", "size"], "_one", "_place", "sizes")
+    sizes = saved(placed.drop("_one"), "placed-sizes")
     targets = source_targets(sizes, weights, MOST_COPIES)
     known = sizes.withColumnRenamed("source", "_source").join(
         targets, F.col("_source").eqNullSafe(F.col("source"))
