@@ -16,6 +16,20 @@ from panorama.llm.tokens import tokenizer_file
 
 #: Share of a text's words that its main language needs.
 LEAST_SHARE = 0.4
+#: Columns that stages work with; all others are carried along.
+_USED = ("doc_id", "source", "lang", "text", "n_chars")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """Put all columns that no stage uses into one, so that their names can't clash with a stage's own."""
+    used = [F.col(name) for name in docs.columns if name in _USED]
+    carried = [F.col(name) for name in docs.columns if name not in _USED]
+    return docs.select(*used, F.struct(F.lit(0).alias("nothing"), *carried).alias("_carried"))
+
+
+def _together(held: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs again, in their order."""
+    return held.select(*[F.col(name) if name in _USED else F.col("_carried")[name].alias(name) for name in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,28 +40,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = languages.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.identify(docs, model)
+    found = languages.identify(_apart(docs), model)
     known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SHARE)
-    return found.where(known).select(docs.columns)
+    return _together(found.where(known), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the least doc_id, of each group of like texts."""
-    return near_copies.one_of_each(docs, near_copies.near_copies(docs)).select(docs.columns)
+    held = _apart(docs)
+    return _together(near_copies.one_of_each(held, near_copies.near_copies(held)), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of credentials; every document stays."""
-    clean = secrets.redacted(docs, secrets.find_secrets(docs))
-    if "n_chars" not in docs.columns:
-        return clean
-    kind = docs.schema["n_chars"].dataType
-    return clean.withColumn("n_chars", F.length("text").cast(kind)).select(docs.columns)
+    held = _apart(docs)
+    clean = secrets.redacted(held, secrets.find_secrets(held))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _together(clean, docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents until the sources have their weights."""
-    return mixing.repeated(docs, mixing.mix(docs))
+    held = _apart(docs)
+    return _together(mixing.repeated(held, mixing.mix(held)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
