@@ -22,7 +22,7 @@ from panorama.operators.medians import (
     fill_with,
     median_report,
 )
-from panorama.plans import coverage, features, lateness, panels, refresh
+from panorama.plans import coverage, features, lateness, panels, people, rates, refresh, yearly
 from panorama.plans.features import DEFAULT_NOW, FEATURE_COLUMNS, FEATURE_SCHEMA, NUMERIC_MEASURES
 from panorama.sources.catalog import SourceCatalog, load_feature_sources
 from panorama.sources.tables import export_csv, fresh_location, read_csv, read_stored, work_dir
@@ -30,6 +30,8 @@ from panorama.sources.tables import export_csv, fresh_location, read_csv, read_s
 # Day and lookback of the ready-made lookback job.
 LOOKBACK_AS_OF = date(2025, 1, 10)
 LOOKBACK_MONTHS = 14
+# Months that the ready-made job on people reached looks back over.
+REACHED_MONTHS = 12
 # Row cap of the ready-made capped export.
 EXPORT_MAX_ROWS = 100
 
@@ -155,6 +157,64 @@ def beneficiary_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.beneficiary_turnover(features.payment_rows(sources_for(spark, data_dir)))
 
 
+# --- people and yearly figures ------------------------------------------------------
+
+
+def _person_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = sources_for(spark, data_dir)
+    return people.person_payments({name: getattr(s, name) for name in ("payments_old", "payments_new", "payments_bpc")})
+
+
+def beneficiary_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, months and amount of each person, whichever of their numbers a payment names."""
+    return people.beneficiary_identity(_person_payments(spark, data_dir))
+
+
+def benefit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's unbroken runs of paid months."""
+    return people.benefit_spells(_person_payments(spark, data_dir))
+
+
+def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People paid and amount per month, for municipalities, states and the country."""
+    return people.region_totals(_person_payments(spark, data_dir))
+
+
+def programme_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who move between benefit programmes from one month to the next."""
+    return people.programme_transitions(_person_payments(spark, data_dir))
+
+
+def people_reached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated people paid within twelve months, from stored monthly summaries."""
+    path = fresh_location(spark, "people_per_month")
+    people.store_monthly_summaries(_person_payments(spark, data_dir), path)
+    return people.people_reached(spark, path, REACHED_MONTHS)
+
+
+def latest_known_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table for every month, yearly figures carried forward."""
+    s = sources_for(spark, data_dir)
+    return yearly.latest_known_annual(
+        features.benefits_panel(s),
+        features.employment_panel(s),
+        panels.population_annual(s.population),
+        features.economy_panel(s),
+        features.education_panel(s),
+    )
+
+
+def interpolated_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly population series with gaps filled between known years."""
+    return yearly.interpolated_population(panels.population_annual(sources_for(spark, data_dir).population))
+
+
+def benefit_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benefit rates predicted from jobs, economy, population and education."""
+    work_dir(spark)
+    return rates.benefit_rate_model(feature_table_year_grain(spark, data_dir).checkpoint())
+
+
 # --- assembly ------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from panorama import jobs
+from panorama.plans import people_sql
 from panorama.plans import reference_sql as sql
 
 CHECKED = {
@@ -54,6 +55,12 @@ CHECKED = {
     "feature_table_auto_refresh": sql.FEATURE_TABLE_SQL,
     "feature_table_export_csv": sql.FEATURE_TABLE_SQL,
     "build_and_export": sql.FEATURE_TABLE_SQL,
+    "beneficiary_identity": people_sql.BENEFICIARY_IDENTITY_SQL,
+    "benefit_spells": people_sql.BENEFIT_SPELLS_SQL,
+    "region_totals": people_sql.REGION_TOTALS_SQL,
+    "programme_transitions": people_sql.PROGRAMME_TRANSITIONS_SQL,
+    "latest_known_annual": people_sql.LATEST_KNOWN_ANNUAL_SQL,
+    "interpolated_population": people_sql.INTERPOLATED_POPULATION_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
