@@ -17,7 +17,7 @@ separate tasks; only the number of links of each text and a spanning forest leav
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -40,8 +40,6 @@ _SKETCH_LIKE = 0.65
 SMALL = 40
 #: Splits that the number of runs allows for. Texts of larger crowds are split more often.
 DEPTH = 5
-#: Runs that go one by one before the others go together.
-SINGLE_RUNS = 3
 #: Share of equal sketch values from which a text is linked to its node's pivot, and from which
 #: it needs no further splits: of texts x and y that are 0.8 alike, y can be only so much less
 #: like the pivot than x. After DEPTH splits every linked text is settled, else crowds of half
@@ -188,14 +186,18 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(rest)
 
 
-def _links_of_runs(texts: DataFrame, roots: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    """Links that some runs find, and the texts (text_key) that are settled by a lesser one."""
+def _candidate_links(texts: DataFrame) -> DataFrame:
+    """Links between texts (text_key, sketch) that may be like, enough to connect all that are."""
+    spark = texts.sparkSession
+    roots = spark.range(1, runs_needed() + 1, numPartitions=1).select(F.xxhash64("id").alias("node")).collect()
+    root = F.explode(F.array(*[F.lit(row["node"]) for row in roots])).alias("node")
     split = "node long, text_key long"
-    root = F.explode(F.array(*map(F.lit, roots))).alias("node")
     nodes = texts.select(root, "text_key", "sketch").mapInArrow(_children, split)
-    links, settled = [], []
+    links = []
     for depth in count(1):
-        counts = nodes.groupBy("node").agg(F.count("*").alias("_n"), F.min("text_key").alias("pivot")).where("_n > 1")
+        # Any text of the node may be its pivot; the exclusive or gives each node one of its own.
+        pivot = F.min(F.col("text_key").bitwiseXOR(F.col("node"))).bitwiseXOR(F.col("node")).alias("pivot")
+        counts = nodes.groupBy("node").agg(F.count("*").alias("_n"), pivot).where("_n > 1")
         held = saved(nodes.join(counts, "node").join(texts, "text_key"), "nodes")
         links.append(
             held.where(F.col("_n") <= SMALL)
@@ -207,31 +209,16 @@ def _links_of_runs(texts: DataFrame, roots: Sequence[int]) -> tuple[DataFrame, D
         large = held.where(F.col("_n") > SMALL)
         pivots = large.where("text_key = pivot").select("node", F.col("sketch").alias("pivot_sketch"))
         judged = saved(
-            large.join(pivots, "node").mapInArrow(_by_pivot, f"{split}, pivot long, sketch binary, alike double"),
+            large.join(pivots, "node").mapInArrow(
+                _by_pivot, f"{split}, pivot long, sketch binary, alike double"
+            ),
             "judged",
         )
         links.append(judged.where(F.col("alike") >= _PIVOT_LINKED).select("text_key", "pivot"))
-        settled.append(judged.where((F.col("alike") >= _PIVOT_SETTLED) & (F.col("text_key") > F.col("pivot"))).select("text_key"))
         rest = judged.where(F.col("alike") < (_PIVOT_SETTLED if depth < DEPTH else _PIVOT_LINKED))
         if rest.isEmpty():
-            return reduce(DataFrame.union, links), reduce(DataFrame.union, settled).distinct()
+            break
         nodes = saved(rest.select("node", "text_key", "sketch").mapInArrow(_children, split), "children")
-
-
-def _candidate_links(texts: DataFrame) -> DataFrame:
-    """Links between texts (text_key, sketch) that may be like, enough to connect all that are.
-
-    The first runs go one by one, and what a pivot has settled stays out of all later ones. So
-    a large group of near copies costs a few rows for each member, not some for every run.
-    """
-    spark = texts.sparkSession
-    roots = [row[0] for row in spark.range(1, runs_needed() + 1, numPartitions=1).select(F.xxhash64("id")).collect()]
-    links = []
-    for some in [*([root] for root in roots[:SINGLE_RUNS]), roots[SINGLE_RUNS:]]:
-        found, settled = _links_of_runs(texts, some)
-        links.append(found)
-        if some != roots[SINGLE_RUNS:]:
-            texts = saved(texts.join(settled, "text_key", "left_anti"), "unsettled")
     return reduce(DataFrame.union, links)
 
 
