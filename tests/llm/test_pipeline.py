@@ -1,5 +1,7 @@
 """All stages on made-up documents with nulls, repeats and columns named like the stages' own."""
 
+import numpy as np
+
 import corpus_pipeline
 
 ENGLISH = "the and of that with for is to be on river stone window garden letter people".split()
@@ -11,7 +13,7 @@ def test_stages_keep_columns_and_clean_documents(spark):
     rows = []
     for i in range(60):
         words = (ENGLISH, FRENCH)[i % 2]
-        text = " ".join(words[(i * 7 + j * j) % len(words)] + "s" * (j % 3) + f" {words[(i + j) % 16]}" for j in range(40))
+        text = " ".join(np.random.default_rng(i).choice(words, 80))
         rows.append((i, text, f"s{i % 3}", ("en", "fr")[i % 2]))
     rows += [(60, None, None, None), (61, "12 ½ !", "s1", None), (62, rows[0][1], "s0", "en"), rows[5], (None, None, None, None)]
     # Made-up credentials.
