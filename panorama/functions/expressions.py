@@ -166,3 +166,9 @@ def percentage(count: Column, total: Column) -> Column:
     """``count / total * 100`` as a double, NULL for an empty total."""
     rows = F.when(total != F.lit(0), total.cast("double"))
     return F.try_divide(count.cast("double"), rows) * F.lit(100.0)
+
+
+def finite(c: Column) -> Column:
+    """The value as a double; NULL for NaN and infinite ones."""
+    value = c.cast("double")
+    return F.when(F.abs(value) < float("inf"), value)  # NaN is greater than any number

@@ -22,7 +22,7 @@ from panorama.operators.medians import (
     fill_with,
     median_report,
 )
-from panorama.plans import coverage, features, lateness, panels, people, rates, refresh, yearly
+from panorama.plans import comparison, coverage, features, lateness, panels, people, rates, refresh, yearly
 from panorama.plans.features import DEFAULT_NOW, FEATURE_COLUMNS, FEATURE_SCHEMA, NUMERIC_MEASURES
 from panorama.sources.catalog import SourceCatalog, load_feature_sources
 from panorama.sources.tables import export_csv, fresh_location, read_csv, read_stored, work_dir
@@ -215,6 +215,31 @@ def benefit_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.benefit_rate_model(feature_table_year_grain(spark, data_dir).checkpoint())
 
 
+def monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a municipality's benefits or jobs jump away from the year before."""
+    s = sources_for(spark, data_dir)
+    return comparison.monthly_outliers(features.benefits_panel(s), features.employment_panel(s))
+
+
+def benefit_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly benefit money is spread over the municipalities' inhabitants, by year."""
+    work_dir(spark)
+    s = sources_for(spark, data_dir)
+    return comparison.benefit_inequality(features.benefits_panel(s).checkpoint(), panels.population_annual(s.population))
+
+
+def comparable_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten municipalities most like each one, with both benefit rates."""
+    work_dir(spark)
+    return comparison.comparable_municipalities(latest_known_annual(spark, data_dir).checkpoint())
+
+
+def benefit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments forecast for the coming year and, as a test, for the last one."""
+    work_dir(spark)
+    return comparison.benefit_forecast(features.benefits_panel(sources_for(spark, data_dir)).checkpoint())
+
+
 # --- assembly ------------------------------------------------------------------
 
 

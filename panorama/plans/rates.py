@@ -7,9 +7,10 @@ products of their eight columns: two aggregates over the cluster, whatever the t
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panorama.functions.expressions import finite
 from panorama.operators.medians import exact_lower_medians
 from panorama.operators.panel import MONTH_KEY
 
@@ -25,12 +26,6 @@ INPUTS = (
 )
 
 
-def _finite(c: Column) -> Column:
-    """The value as a double; NULL for NaN and infinite ones."""
-    value = c.cast("double")
-    return F.when(F.abs(value) < float("inf"), value)  # NaN is greater than any number
-
-
 def _least_squares(rows: DataFrame, columns: list[str]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
     """Constant, and slope, centre and scale of each column, that fit `observado` best."""
     names = [*columns, "observado"]
@@ -55,7 +50,7 @@ def benefit_rate_model(table: DataFrame) -> DataFrame:
     a finite rate are left out. Missing inputs take the training rows' exact lower median. With
     a single year there is nothing to learn from, and predictions are NULL.
     """
-    rows = table.select(*MONTH_KEY, _finite(F.col(TARGET)).alias("observado"), *[_finite(F.col(c)).alias(c) for c in INPUTS])
+    rows = table.select(*MONTH_KEY, finite(F.col(TARGET)).alias("observado"), *[finite(F.col(c)).alias(c) for c in INPUTS])
     rows = rows.where(F.col("observado").isNotNull())
     latest = rows.agg(F.max("ano")).first()[0]
     rows = rows.withColumn("treino", F.col("ano") < F.lit(latest))

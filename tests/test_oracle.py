@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from panorama import jobs
-from panorama.plans import people_sql
+from panorama.plans import comparison_sql, people_sql
 from panorama.plans import reference_sql as sql
 
 CHECKED = {
@@ -61,6 +61,9 @@ CHECKED = {
     "programme_transitions": people_sql.PROGRAMME_TRANSITIONS_SQL,
     "latest_known_annual": people_sql.LATEST_KNOWN_ANNUAL_SQL,
     "interpolated_population": people_sql.INTERPOLATED_POPULATION_SQL,
+    "monthly_outliers": comparison_sql.MONTHLY_OUTLIERS_SQL,
+    "benefit_inequality": comparison_sql.BENEFIT_INEQUALITY_SQL,
+    "comparable_municipalities": comparison_sql.COMPARABLE_MUNICIPALITIES_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
