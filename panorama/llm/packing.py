@@ -7,12 +7,13 @@ the queue pays back in the next windows. So document d of a queue belongs to win
 floor(windows * tokens before d / tokens of the queue), which every task can tell for itself
 from running totals. Laid end to end, the windows are cut into sequences, each full but the last.
 
-The proportions are those of the documents given; mix them to target weights before.
+Target weights say what share of each window a source gets, for as long as its queue lasts.
+Without them each source gets its own share of all tokens, so that all queues end together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,22 @@ def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     ).mapInArrow(run, f"doc_id {kind}, source string, _row long, n_tokens long, ids binary")
 
 
-def served(sizes: DataFrame, window_tokens: int) -> DataFrame:
+def _with_dues(queues: DataFrame, targets: Mapping[str | None, float]) -> DataFrame:
+    """Add `_due` to queues: the tokens that a source hands out while all windows go round once."""
+    if any(not weight > 0 for weight in targets.values()):
+        raise ValueError("target weights must be above 0")
+    weight = F.lit(None).cast("double")
+    for source, value in targets.items():
+        weight = F.when(F.col("source").eqNullSafe(F.lit(source)), F.lit(float(value))).otherwise(weight)
+    weighed = queues.withColumn("_weight", weight)
+    named = weighed.where("_weight is not null").agg(F.sum("_queue"), F.sum("_weight")).first()
+    if not named[0]:
+        return queues.withColumn("_due", F.col("_queue"))
+    due = F.col("_weight") * (named[0] / named[1])
+    return weighed.withColumn("_due", F.coalesce(due, F.col("_queue"))).drop("_weight")
+
+
+def served(sizes: DataFrame, window_tokens: int, targets: Mapping[str | None, float] | None = None) -> DataFrame:
     """Place documents (source, _row, n_tokens) by deficit round-robin.
 
     Gives _row and `_at`, the tokens of all documents placed before it.
@@ -55,7 +71,8 @@ def served(sizes: DataFrame, window_tokens: int) -> DataFrame:
     )
     total = queues.agg(F.sum("_queue")).first()[0] or 0
     windows = max(1, -(-total // window_tokens))
-    share = (F.col("_queue_at") - F.col("_first")) / F.col("_queue")
+    queues = _with_dues(queues, targets or {})
+    share = (F.col("_queue_at") - F.col("_first")) / F.col("_due")
     turns = (
         queued.withColumnRenamed("source", "_source")
         .join(queues, F.col("_source").eqNullSafe(F.col("source")))
@@ -72,6 +89,7 @@ def pack(
     end_id: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
     window_sequences: int = WINDOW_SEQUENCES,
+    targets: Mapping[str | None, float] | None = None,
 ) -> DataFrame:
     """Pack documents (doc_id, source, text) into sequences; one row for each piece.
 
@@ -79,9 +97,12 @@ def pack(
     little end first), and lies at `offset` of sequence `sequence_id`. Each id of each
     document, with its end id, is in one piece. Null texts count as empty; documents without
     a source form a source; rows that repeat are packed as often as they occur.
+
+    `targets` gives sources their weights in each window. Sources that it leaves out keep their
+    own share of all tokens. When a queue ends, the others go on in their proportions.
     """
     stored = saved(_encoded(docs, tokenizer_path, end_id), "packed-ids")
-    places = served(stored.select("source", "_row", "n_tokens"), sequence_tokens * window_sequences)
+    places = served(stored.select("source", "_row", "n_tokens"), sequence_tokens * window_sequences, targets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
