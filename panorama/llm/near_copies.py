@@ -128,11 +128,11 @@ def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare texts with the pivot of their node: the share of equal sketch values."""
+    """Compare texts with pivots: the share of equal sketch values."""
     for batch in batches:
         pivots = _sketches(pa.RecordBatch.from_arrays([batch.column("pivot_sketch")], names=["sketch"]))
         alike = (_sketches(batch) == pivots).mean(axis=1)
-        columns = {name: batch.column(name) for name in ("node", "text_key", "pivot", "sketch")}
+        columns = {name: batch.column(name) for name in ("text_key", "pivot")}
         yield pa.RecordBatch.from_pydict(columns | {"alike": pa.array(alike)})
 
 
@@ -195,9 +195,13 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
     nodes = texts.select(root, "text_key", "sketch").mapInArrow(_children, split)
     links = []
     for depth in count(1):
-        # Any text of the node may be its pivot; the exclusive or gives each node one of its own.
-        pivot = F.min(F.col("text_key").bitwiseXOR(F.col("node"))).bitwiseXOR(F.col("node")).alias("pivot")
-        counts = nodes.groupBy("node").agg(F.count("*").alias("_n"), pivot).where("_n > 1")
+        # Any text of the node may be its pivot. The least one is the same in most nodes that hold a
+        # group of like texts, so each text is compared with it once and not in every run. Where
+        # half like texts are settled too, the exclusive or gives each node a pivot of its own.
+        pivot = F.min("text_key")
+        if depth >= DEPTH:
+            pivot = F.min(F.col("text_key").bitwiseXOR(F.col("node"))).bitwiseXOR(F.col("node"))
+        counts = nodes.groupBy("node").agg(F.count("*").alias("_n"), pivot.alias("pivot")).where("_n > 1")
         held = saved(nodes.join(counts, "node").join(texts, "text_key"), "nodes")
         links.append(
             held.where(F.col("_n") <= SMALL)
@@ -207,18 +211,17 @@ def _candidate_links(texts: DataFrame) -> DataFrame:
             .mapInArrow(_compared, "a long, b long")
         )
         large = held.where(F.col("_n") > SMALL)
-        pivots = large.where("text_key = pivot").select("node", F.col("sketch").alias("pivot_sketch"))
+        pairs = large.groupBy("text_key", "pivot").agg(F.first("sketch").alias("sketch"))
+        pivots = large.where("text_key = pivot").groupBy("pivot").agg(F.first("sketch").alias("pivot_sketch"))
         judged = saved(
-            large.join(pivots, "node").mapInArrow(
-                _by_pivot, f"{split}, pivot long, sketch binary, alike double"
-            ),
-            "judged",
+            pairs.join(pivots, "pivot").mapInArrow(_by_pivot, "text_key long, pivot long, alike double"), "judged"
         )
         links.append(judged.where(F.col("alike") >= _PIVOT_LINKED).select("text_key", "pivot"))
-        rest = judged.where(F.col("alike") < (_PIVOT_SETTLED if depth < DEPTH else _PIVOT_LINKED))
-        if rest.isEmpty():
+        apart = judged.where(F.col("alike") < (_PIVOT_SETTLED if depth < DEPTH else _PIVOT_LINKED))
+        if apart.isEmpty():
             break
-        nodes = saved(rest.select("node", "text_key", "sketch").mapInArrow(_children, split), "children")
+        rest = large.join(apart, ["text_key", "pivot"]).select("node", "text_key", "sketch")
+        nodes = saved(rest.mapInArrow(_children, split), "children")
     return reduce(DataFrame.union, links)
 
 
