@@ -24,7 +24,9 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 120
 ROUNDS = 25
 #: Text that is labelled at once; its features take about a hundred times as much memory.
-BLOCK_BYTES = 3 << 19
+BLOCK_BYTES = 3 << 18
+#: Words of a long text that are gone through in one piece.
+PIECE_WORDS = 500
 _WEIGHTS = 1 << 16
 _LONGEST = 4
 
@@ -83,39 +85,73 @@ def _scores(words: _Words, weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(weights[words.features], words.begins, axis=0, dtype=np.float64)
 
 
+def _from_outside(
+    emitted: np.ndarray, step: np.ndarray, starts: np.ndarray, lengths: np.ndarray, inner: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each piece of a long text say of its first and last word.
+
+    Each piece's words are first multiplied to one matrix, all pieces side by side. Then only
+    these matrices are chained, once in each direction. `inner` tells which pieces go on from
+    the one before.
+    """
+    whole = emitted[starts][:, :, None] * np.eye(len(step))
+    for t in range(1, lengths.max()):
+        on = np.flatnonzero(lengths > t)
+        now = (whole[on] @ step) * emitted[starts[on] + t][:, None, :]
+        whole[on] = now / now.sum(axis=(1, 2), keepdims=True)
+    before, after = np.ones((len(starts), len(step))), np.ones((len(starts), len(step)))
+    for i in np.flatnonzero(inner):
+        onward = before[i - 1] @ whole[i - 1] @ step
+        before[i] = onward / onward.sum()
+    for i in np.flatnonzero(inner)[::-1]:
+        back = step @ (whole[i] @ after[i])
+        after[i - 1] = back / back.sum()
+    return before, after
+
+
 def probabilities(
     scores: np.ndarray, bounds: np.ndarray, switches: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's language probabilities in its text, and the expected number of switches.
 
-    All texts advance together, word by word, the longest first; so it takes as many steps
-    as the longest text has words.
+    Long texts are cut into pieces that know what the words outside them say, which gives the
+    same result. All pieces advance together, word by word, the longest first; so a text of any
+    length takes no more steps than a piece has words.
     """
     count, n = np.diff(bounds), scores.shape[1]
-    order = np.argsort(-count, kind="stable")
-    starts, lengths = bounds[:-1][order], count[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+    pieces = np.maximum(-(-count // PIECE_WORDS), 1)
+    text = np.repeat(np.arange(len(count)), pieces)
+    skipped = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE_WORDS
+    starts, lengths = bounds[:-1][text] + skipped, np.minimum(count[text] - skipped, PIECE_WORDS)
     emitted = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)) + 1e-12
     step = np.exp(switches - switches.max())
+    entry, after = np.ones((len(text), n)), np.ones((len(text), n))
+    long = np.flatnonzero(pieces[text] > 1)
+    if len(long):
+        entry[long], after[long] = _from_outside(emitted, step, starts[long], lengths[long], skipped[long] > 0)
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths, inner = starts[order], lengths[order], skipped[order] > 0
+    before, after = entry[order], after[order]
+    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
     forward = np.empty_like(emitted)
-    before = None
     for t, k in enumerate(active):
         at = starts[:k] + t
-        now = emitted[at] if before is None else (before[:k] @ step) * emitted[at]
+        now = (before[:k] @ step if t else before[:k]) * emitted[at]
         before = now / now.sum(axis=1, keepdims=True)
         forward[at] = before
     result, expected = np.empty_like(emitted), np.zeros((n, n))
-    after = np.ones((len(lengths), n))
     for t in range(len(active) - 1, -1, -1):
         k = active[t]
         at = starts[:k] + t
         both = forward[at] * after[:k]
         result[at] = both / both.sum(axis=1, keepdims=True)
+        onward = after[:k] * emitted[at]
+        if not t:  # only pieces inside a text have a word before their first
+            at, onward = at[inner[:k]], onward[inner[:k]]
+        back = onward @ step.T
+        total = (forward[at - 1] * back).sum(axis=1, keepdims=True)
+        expected += (forward[at - 1] / total).T @ onward * step
         if t:
-            onward = after[:k] * emitted[at]
-            back = onward @ step.T
-            total = (forward[at - 1] * back).sum(axis=1, keepdims=True)
-            expected += (forward[at - 1] / total).T @ onward * step
             after[:k] = back / back.sum(axis=1, keepdims=True)
     return result, expected
 

@@ -53,6 +53,9 @@ BLOCK_RUNS = 2_000_000
 #: more texts are shuffled than need be, and the result stays the same.
 KEY_HASHES = 1 << 22
 
+#: Text whose words are looked at together; the working arrays take about 70 times as much.
+TEXT_BYTES = 1 << 20
+
 _FACTORS = (mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mixed(np.arange(SKETCH, dtype=np.uint64) + np.uint64(1 << 40)).astype(np.uint32)
 
@@ -75,7 +78,7 @@ def _runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), TEXT_BYTES):
             text, runs = _runs(block)
             held, begin, count = np.unique(text, return_index=True, return_counts=True)
             sketch = np.zeros((block.count, SKETCH), dtype="<u4")
@@ -230,7 +233,7 @@ def _exact_links(block: pa.Table) -> pa.Table:
     side = block.column("_side").to_numpy()
     keys = block.column("text_key").to_numpy()
     texts, runs = [], []
-    for part in text_blocks(block.column("text")):
+    for part in text_blocks(block.column("text"), TEXT_BYTES):
         text, run = _runs(part)
         texts.append(text + part.first)
         runs.append(run)
