@@ -26,9 +26,9 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 # CSV options that round-trip text exactly: nothing trimmed, quotes escaped by
 # doubling, NULL as an empty field, timestamps with offset and microseconds.
@@ -143,6 +143,11 @@ def replace_table(
     _rename(spark, staging, target)
 
 
+def is_any_of(column: str, values: Sequence, kind: DataType | str) -> Column:
+    """Whether the column holds one of the values, which may be given as text."""
+    return F.col(column).isin([F.lit(value).cast(kind) for value in values])
+
+
 def upsert_table(
     source: DataFrame,
     path: str,
@@ -175,11 +180,15 @@ def upsert_table(
         src = src.checkpoint()
     if partitions is None:
         # The touched partition values: one per month in the source, a short list.
-        partitions = [r[0] for r in src.select(partition_by).distinct().collect()]
+        # As text, since Python has no dates after the year 9999.
+        values = src.select(F.col(partition_by).cast("string")).distinct()
+        partitions = [r[0] for r in values.collect()]
     touched = list(partitions)
     if not touched:
         return
-    current = read_stored(spark, path, schema).filter(F.col(partition_by).isin(touched))
+    current = read_stored(spark, path, schema).filter(
+        is_any_of(partition_by, touched, schema[partition_by].dataType)
+    )
     kept = current.join(src.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(src)
     # The merged partitions are written in full beside the table first, then

@@ -56,7 +56,7 @@ from panorama.plans.panels import (
     union_payments,
 )
 from panorama.sources.catalog import FeatureSources
-from panorama.sources.tables import read_stored, replace_table, table_exists, upsert_table
+from panorama.sources.tables import is_any_of, read_stored, replace_table, table_exists, upsert_table
 
 PAYMENTS = "pagamentos"
 JOBS = "empregos"
@@ -221,9 +221,11 @@ class PanelMaintainer:
         spark = updates.sparkSession
         updates = _dated(updates).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # Which sources changed, and in which months: a short list.
-            months: dict[str, set] = {}
-            for row in updates.select("fonte", "data_referencia").distinct().collect():
+            # Which sources changed, and in which months: a short list. Months are
+            # text here, as Python has no dates after the year 9999.
+            months: dict[str, set[str]] = {}
+            changed = updates.select("fonte", F.col("data_referencia").cast("string"))
+            for row in changed.distinct().collect():
                 months.setdefault(row["fonte"], set()).add(row["data_referencia"])
             touched = self._apply(spark, updates, months)
             if self.maintain_features and touched is not None:
@@ -233,7 +235,7 @@ class PanelMaintainer:
             updates.unpersist()
 
     def _apply(
-        self, spark: SparkSession, updates: DataFrame, months: dict[str, set]
+        self, spark: SparkSession, updates: DataFrame, months: dict[str, set[str]]
     ) -> DataFrame | None:
         t = self.tables
         touched_parts = []
@@ -252,7 +254,7 @@ class PanelMaintainer:
             )
             keys = pay.select(*MONTH_KEY, "data_referencia").distinct()
             ledger = read_stored(spark, t.ledger, LEDGER_SCHEMA).filter(
-                F.col("data_referencia").isin(pay_months)
+                is_any_of("data_referencia", pay_months, "date")
             )
             recomputed = (
                 ledger.join(keys.select(*MONTH_KEY), list(MONTH_KEY), "left_semi")
@@ -294,18 +296,18 @@ class PanelMaintainer:
 
         return stack(touched_parts).distinct() if touched_parts else None
 
-    def _refresh_features(self, spark: SparkSession, touched: DataFrame, months: list) -> None:
+    def _refresh_features(self, spark: SparkSession, touched: DataFrame, months: list[str]) -> None:
         t = self.tables
         if self.anchor_month is not None:
-            months = [m for m in months if m is not None and m.month == self.anchor_month]
+            months = [m for m in months if m is not None and int(m.split("-")[-2]) == self.anchor_month]
             if not months:
                 return
         keys = touched.select(*MONTH_KEY)
         benefits = read_stored(spark, t.benefits, BENEFITS_SCHEMA).filter(
-            F.col("data_referencia").isin(months)
+            is_any_of("data_referencia", months, "date")
         )
         jobs = read_stored(spark, t.employment, EMPLOYMENT_SCHEMA).filter(
-            F.col("data_referencia").isin(months)
+            is_any_of("data_referencia", months, "date")
         )
         monthly = (
             benefits.drop("data_referencia")

@@ -67,3 +67,15 @@ def test_streams_equal_batch_after_late_rows_and_a_restart(spark, scratch):
     batch = features.feature_table(sources, now=NOW).drop("atualizado_em")
     assert _set(streamed) == _set(batch)
     assert {r.id_municipio for r in streamed.collect()} >= {A}
+
+
+def test_a_year_after_9999_does_not_stop_the_stream(spark, scratch):
+    jobs = golden_sources(spark).employment
+    typo = [{**jobs.first().asDict(), "ano": 20210, "mes": 12}]
+    tables = StreamTables(root=os.path.join(scratch, "far-tables"))
+    for name in ("a.parquet", "b.parquet"):
+        land(spark, typo, jobs.schema, f"{scratch}/far-landing", name)
+        landed = read_landing(spark, f"{scratch}/far-landing", jobs.schema)
+        start_panel_stream(spark, tables, [], landed).awaitTermination()
+    found = read_employment(spark, tables).select("ano", "mes", "saldo_emprego").collect()
+    assert [tuple(row) for row in found] == [(20210, 12, 2 * typo[0]["saldo_movimentacao"])]
