@@ -60,6 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, jpath = _fs_path(spark, path)
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists once its folder holds a committed write."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -4,25 +4,24 @@ Payment rows and job movements arrive as append-only streams (new files in a
 landing folder, or any other streaming source). Rows for an old month can
 arrive late, after newer months, and must still be counted in their own month.
 
-One streaming query does all the stateful work:
+One streaming query does all the work:
 
 1. Both streams are typed and filtered with the batch rules, then stacked in
    one shape with a ``fonte`` column (payments or jobs).
-2. A streaming aggregation keeps running totals per ``(fonte, month key,
-   beneficiary)``; job movements have no beneficiary, so they are totalled per
-   month key. The state lives in Spark's checkpointed state store and is
-   spread by the full grouping key, so a hot municipality does not land in one
-   task. There is no watermark: a late row for any month updates it exactly.
-3. Each micro-batch emits the changed totals (update mode) to a
-   ``foreachBatch`` sink that upserts them into stored tables:
-   the beneficiary-month ledger, the monthly benefits panel recomputed for the
-   touched months from that ledger, the monthly jobs panel, and optionally the
-   feature rows of every touched key, recomputed from all input so far.
-
-Every write replaces rows by key with values that follow from the state, so a
-micro-batch replayed after a failure writes the same rows again; together with
-the query's checkpoint this resumes a stopped query without losing or counting
-any input twice.
+2. Each micro-batch adds its rows to the entries kept beside the query's
+   checkpoint, in a folder of its own. Nothing that is already stored is
+   rewritten, and no totals are held in memory between batches.
+3. The months that the batch touches are totalled again from all their entries,
+   first per ``(fonte, month key, beneficiary)``, so a hot municipality does not
+   land in one task, then per month key. There is no watermark: a late row for
+   any month updates it exactly. The results are upserted into the monthly
+   benefits and jobs panels, and optionally into the feature rows of every
+   touched key.
+
+A micro-batch replayed after a failure finds its entries stored, or stores them
+anew if they were not complete, and writes the same panel rows again; together
+with the query's checkpoint this resumes a stopped query without losing or
+counting any input twice.
 """
 
 from __future__ import annotations
@@ -56,7 +55,14 @@ from panorama.plans.panels import (
     union_payments,
 )
 from panorama.sources.catalog import FeatureSources
-from panorama.sources.tables import is_any_of, read_stored, replace_table, table_exists, upsert_table
+from panorama.sources.tables import (
+    folder_names,
+    is_any_of,
+    read_stored,
+    replace_table,
+    table_exists,
+    upsert_table,
+)
 
 PAYMENTS = "pagamentos"
 JOBS = "empregos"
@@ -68,11 +74,14 @@ _KEY_FIELDS = [
 ]
 _DATE = StructField("data_referencia", DateType())
 
-LEDGER_SCHEMA = StructType(
+ENTRY_SCHEMA = StructType(
     [
+        StructField("fonte", StringType()),
         *_KEY_FIELDS,
         StructField("beneficiario_id", StringType()),
         StructField("valor_pago", DoubleType()),
+        StructField("saldo", LongType()),
+        StructField("salario", DoubleType()),
         _DATE,
     ]
 )
@@ -112,10 +121,6 @@ class StreamTables:
     root: str
     features_path: str | None = None
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.root}/beneficiary_month"
-
     @property
     def benefits(self) -> str:
         return f"{self.root}/benefits_monthly"
@@ -131,7 +136,12 @@ class StreamTables:
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+        return f"{self.root}/_progress"
+
+    @property
+    def entries(self) -> str:
+        """Parent of the stored micro-batches; part of the checkpoint, as either needs the other."""
+        return f"{self.checkpoint}/entries"
 
     @property
     def features(self) -> str:
@@ -184,7 +194,7 @@ def stream_rows(
 
 
 def running_totals(rows: DataFrame) -> DataFrame:
-    """Running totals per source, month key and beneficiary (streaming aggregation)."""
+    """Totals so far per source, month key and beneficiary."""
     return rows.groupBy("fonte", *MONTH_KEY, "beneficiario_id").agg(
         F.sum("valor_pago").alias("valor_pago"),
         F.sum("saldo").alias("saldo"),
@@ -193,6 +203,17 @@ def running_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _benefits(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*MONTH_KEY).agg(
+        F.count(F.lit(1)).alias("quantidade_beneficiarios"), F.sum("valor_pago").alias("valor_pago")
+    )
+
+
+def _employment(totals: DataFrame) -> DataFrame:
+    mean = F.try_divide(F.col("salario_total"), F.col("salarios").cast("double"))
+    return totals.select(*MONTH_KEY, F.col("saldo").alias("saldo_emprego"), mean.alias("media_salario_mensal"))
+
+
 def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn("data_referencia", month_start(F.col("ano"), F.col("mes")))
 
@@ -202,8 +223,17 @@ def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
         replace_table(spark.createDataFrame([], schema), path)
 
 
+def _stored_batches(spark: SparkSession, tables: StreamTables) -> dict[int, str]:
+    """Folders of the micro-batches whose entries are stored completely."""
+    return {
+        int(name.partition("-")[0]): f"{tables.entries}/{name}"
+        for name in folder_names(spark, tables.entries)
+        if table_exists(spark, f"{tables.entries}/{name}")
+    }
+
+
 class PanelMaintainer:
-    """The ``foreachBatch`` sink: upserts changed totals and recomputes touched keys."""
+    """The ``foreachBatch`` sink: stores a batch's entries and recomputes touched keys."""
 
     def __init__(
         self,
@@ -217,92 +247,58 @@ class PanelMaintainer:
         self.maintain_features = annual_folder is not None
         self.anchor_month = anchor_month
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = _dated(updates).persist(StorageLevel.MEMORY_AND_DISK)
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        stored = _stored_batches(spark, self.tables)
+        if batch_id not in stored:
+            stored[batch_id] = f"{self.tables.entries}/{batch_id}-{uuid.uuid4().hex}"
+            _dated(rows).select(*ENTRY_SCHEMA.fieldNames()).write.parquet(stored[batch_id])
+        # Later batches are left out when an earlier one is replayed: they follow.
+        paths = [path for batch, path in stored.items() if batch <= batch_id]
+        entries = spark.read.schema(ENTRY_SCHEMA).parquet(*paths)
+        batch = spark.read.schema(ENTRY_SCHEMA).parquet(stored[batch_id])
+        touched = batch.select("fonte", *MONTH_KEY, "data_referencia").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Which sources changed, and in which months: a short list. Months are
             # text here, as Python has no dates after the year 9999.
             months: dict[str, set[str]] = {}
-            changed = updates.select("fonte", F.col("data_referencia").cast("string"))
+            changed = touched.select("fonte", F.col("data_referencia").cast("string"))
             for row in changed.distinct().collect():
                 months.setdefault(row["fonte"], set()).add(row["data_referencia"])
-            touched = self._apply(spark, updates, months)
-            if self.maintain_features and touched is not None:
+            self._apply(entries, touched, months)
+            if self.maintain_features and months:
                 all_months = set().union(*months.values())
-                self._refresh_features(spark, touched, sorted(all_months))
+                self._refresh_features(spark, touched.select(*MONTH_KEY).distinct(), sorted(all_months))
         finally:
-            updates.unpersist()
-
-    def _apply(
-        self, spark: SparkSession, updates: DataFrame, months: dict[str, set[str]]
-    ) -> DataFrame | None:
-        t = self.tables
-        touched_parts = []
-
-        if PAYMENTS in months:
-            pay = updates.filter(F.col("fonte") == PAYMENTS)
-            pay_months = sorted(months[PAYMENTS])
-            upsert_table(
-                pay.select(*LEDGER_SCHEMA.fieldNames()),
-                t.ledger,
-                LEDGER_SCHEMA,
-                (*MONTH_KEY, "beneficiario_id"),
-                cluster_by=("id_municipio", "beneficiario_id"),
-                partitions=pay_months,
-                materialize=False,
-            )
-            keys = pay.select(*MONTH_KEY, "data_referencia").distinct()
-            ledger = read_stored(spark, t.ledger, LEDGER_SCHEMA).filter(
-                is_any_of("data_referencia", pay_months, "date")
-            )
-            recomputed = (
-                ledger.join(keys.select(*MONTH_KEY), list(MONTH_KEY), "left_semi")
-                .groupBy(*MONTH_KEY, "data_referencia")
-                .agg(
-                    F.count(F.lit(1)).alias("quantidade_beneficiarios"),
-                    F.sum("valor_pago").alias("valor_pago"),
+            touched.unpersist()
+
+    def _apply(self, entries: DataFrame, touched: DataFrame, months: dict[str, set[str]]) -> None:
+        """Total the touched keys of each source again and upsert them into its panel."""
+        panels = {
+            PAYMENTS: (self.tables.benefits, BENEFITS_SCHEMA, _benefits),
+            JOBS: (self.tables.employment, EMPLOYMENT_SCHEMA, _employment),
+        }
+        for source in months:
+            path, schema, panel = panels[source]
+            source_months = sorted(months[source])
+            of_source = F.col("fonte") == source
+            rows = entries.filter(of_source & is_any_of("data_referencia", source_months, "date"))
+            keys = touched.filter(of_source).select(*MONTH_KEY)
+            totals = running_totals(rows.join(keys, list(MONTH_KEY), "left_semi"))
+            recomputed = _dated(panel(totals)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                upsert_table(
+                    recomputed, path, schema, MONTH_KEY, partitions=source_months, materialize=False
                 )
-            )
-            upsert_table(
-                recomputed,
-                t.benefits,
-                BENEFITS_SCHEMA,
-                MONTH_KEY,
-                partitions=pay_months,
-                materialize=False,
-            )
-            touched_parts.append(keys)
-
-        if JOBS in months:
-            jobs = updates.filter(F.col("fonte") == JOBS)
-            monthly = jobs.select(
-                *MONTH_KEY,
-                F.col("saldo").alias("saldo_emprego"),
-                F.try_divide(F.col("salario_total"), F.col("salarios").cast("double")).alias(
-                    "media_salario_mensal"
-                ),
-                "data_referencia",
-            )
-            upsert_table(
-                monthly,
-                t.employment,
-                EMPLOYMENT_SCHEMA,
-                MONTH_KEY,
-                partitions=sorted(months[JOBS]),
-                materialize=False,
-            )
-            touched_parts.append(jobs.select(*MONTH_KEY, "data_referencia").distinct())
-
-        return stack(touched_parts).distinct() if touched_parts else None
+            finally:
+                recomputed.unpersist()
 
-    def _refresh_features(self, spark: SparkSession, touched: DataFrame, months: list[str]) -> None:
+    def _refresh_features(self, spark: SparkSession, keys: DataFrame, months: list[str]) -> None:
         t = self.tables
         if self.anchor_month is not None:
             months = [m for m in months if m is not None and int(m.split("-")[-2]) == self.anchor_month]
             if not months:
                 return
-        keys = touched.select(*MONTH_KEY)
         benefits = read_stored(spark, t.benefits, BENEFITS_SCHEMA).filter(
             is_any_of("data_referencia", months, "date")
         )
@@ -373,7 +369,6 @@ def start_panel_stream(
     touched key are recomputed and upserted into ``tables.features``.
     ``trigger`` defaults to processing everything available and stopping.
     """
-    _ensure_table(spark, tables.ledger, LEDGER_SCHEMA)
     _ensure_table(spark, tables.benefits, BENEFITS_SCHEMA)
     _ensure_table(spark, tables.employment, EMPLOYMENT_SCHEMA)
     maintain_features = feature_sources is not None
@@ -381,9 +376,9 @@ def start_panel_stream(
     if maintain_features:
         annual_folder = store_annual_panels(spark, tables, feature_sources)
         _ensure_table(spark, tables.features, FEATURE_SCHEMA)
-    totals = running_totals(stream_rows(payment_streams, employment_stream))
+    rows = stream_rows(payment_streams, employment_stream)
     writer = (
-        totals.writeStream.outputMode("update")
+        rows.writeStream.outputMode("append")
         .option("checkpointLocation", tables.checkpoint)
         .foreachBatch(PanelMaintainer(tables, annual_folder, anchor_month))
     )

@@ -12,12 +12,14 @@ from datetime import datetime, timezone
 from golden import A, golden_sources
 from panorama.plans import features
 from panorama.streaming.monthly import (
+    PanelMaintainer,
     StreamTables,
     read_benefits,
     read_employment,
     read_features,
     read_landing,
     start_panel_stream,
+    stream_rows,
 )
 
 NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -79,3 +81,28 @@ def test_a_year_after_9999_does_not_stop_the_stream(spark, scratch):
         start_panel_stream(spark, tables, [], landed).awaitTermination()
     found = read_employment(spark, tables).select("ano", "mes", "saldo_emprego").collect()
     assert [tuple(row) for row in found] == [(20210, 12, 2 * typo[0]["saldo_movimentacao"])]
+
+
+def test_a_batch_is_added_to_earlier_ones_without_rewriting_them(spark, scratch):
+    payments = golden_sources(spark).payments_new
+    tables = StreamTables(root=os.path.join(scratch, "added-tables"))
+
+    def stored():
+        return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{tables.entries}/*/part-*")}
+
+    def run(name):
+        land(spark, payments.collect(), payments.schema, f"{scratch}/added-landing", name)
+        landed = read_landing(spark, f"{scratch}/added-landing", payments.schema)
+        start_panel_stream(spark, tables, [landed]).awaitTermination()
+
+    run("a.parquet")
+    first = stored()
+    run("b.parquet")
+    assert first and first.items() < stored().items()
+    assert not os.path.exists(f"{tables.checkpoint}/state")
+
+    # A batch that is replayed after a stop counts once.
+    panel, files = _set(read_benefits(spark, tables)), stored()
+    PanelMaintainer(tables)(stream_rows([payments]), 1)
+    assert _set(read_benefits(spark, tables)) == panel
+    assert stored() == files
