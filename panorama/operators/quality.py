@@ -147,16 +147,23 @@ def missing_audit(df: DataFrame, top_n: int = 30) -> DataFrame:
     return _report(df, missing, "qtd_ausentes", "percentual_ausentes", top_n, keep_clean=True)
 
 
+#: Tasks at most that count the copies of one row before these counts are added up.
+COPY_TASKS = 16
+
+
 def exact_repeats(df: DataFrame) -> DataFrame:
     """One row: how many rows repeat an identical earlier row, and in how many groups.
 
     Rows are grouped on every column (NULLs compare equal); a group of ``c``
-    copies adds ``c - 1`` repeated rows. Copies are combined map-side before
-    the shuffle, so even a group holding a large share of the table costs one
-    partial row per task.
+    copies adds ``c - 1`` repeated rows. Rows are first dealt to tasks of even
+    size, however many rows a stored file holds, as each task keeps its different
+    rows in memory. Copies meet in few of these tasks and are combined there,
+    so even a group holding a large share of the table is counted by several.
     """
     columns = [_quoted(f.name) for f in df.schema.fields]
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    share = (F.monotonically_increasing_id() % COPY_TASKS).alias("__share")
+    dealt = df.repartition(*columns, share)
+    groups = dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
     return groups.agg(
         F.sum("__copies").cast("long").alias("total_linhas"),
         F.sum(F.col("__copies") - 1).cast("long").alias("linhas_repetidas"),

@@ -94,3 +94,12 @@ def test_reports_from_one_scan_equal_the_separate_audits(spark):
     shared = quality.audit_reports(empty)
     assert shared["null"].count() == 0 and shared["blank"].count() == 0
     assert [tuple(r) for r in shared["missing"].collect()] == [("s", 0, 0, None)]
+
+
+def test_rows_are_dealt_out_before_repeats_are_counted(spark, scratch):
+    # A stored file may hold any number of different rows, and counting them keeps them all in memory.
+    spark.range(100).selectExpr("id % 60 AS a", "'x' AS b").write.parquet(f"{scratch}/rows")
+    report = quality.exact_repeats(spark.read.parquet(f"{scratch}/rows"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+    assert tuple(report.first()) == (100, 40, 40, 2)
