@@ -284,7 +284,12 @@ class PanelMaintainer:
             of_source = F.col("fonte") == source
             rows = entries.filter(of_source & is_any_of("data_referencia", source_months, "date"))
             keys = touched.filter(of_source).select(*MONTH_KEY)
-            totals = running_totals(rows.join(keys, list(MONTH_KEY), "left_semi"))
+            rows = rows.join(keys, list(MONTH_KEY), "left_semi")
+            if source == PAYMENTS:
+                # People seldom have several rows in a month, so combining rows before they
+                # are dealt out would only fill the memory of the tasks that read them.
+                rows = rows.repartition(*MONTH_KEY, "beneficiario_id")
+            totals = running_totals(rows)
             recomputed = _dated(panel(totals)).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 upsert_table(
