@@ -41,12 +41,14 @@ def person_payments(registers: dict[str, DataFrame]) -> DataFrame:
     social = is_social_number(F.col("nis_favorecido"))
     columns = ["registro", *MONTH_KEY, F.col("valor_parcela").alias("valor_pago")]
 
+    # As numbers, since Spark sorts all rows of a task to find the least of texts.
+    number = F.col("nis_favorecido").try_cast("long")
     known = (
         rows.where(social & F.col("cpf_favorecido").isNotNull())
         .groupBy("id_municipio", F.col("cpf_favorecido").alias("_mask"))
-        .agg(F.min("nis_favorecido").alias("_nis"), F.max("nis_favorecido").alias("_other"))
-        .where("_nis = _other")
-        .drop("_other")
+        .agg(F.min(number).alias("_least"), F.max(number).alias("_most"))
+        .where("_least = _most")
+        .select("id_municipio", "_mask", F.lpad(F.col("_least").cast("string"), 11, "0").alias("_nis"))
     )
     # No identifier begins with a space, so rows without a masked number find nothing, and their
     # keys differ: NULL keys would all meet in one task.
@@ -119,25 +121,38 @@ def region_totals(payments: DataFrame) -> DataFrame:
     """People paid and amount per month, for municipalities, states and the country.
 
     Counts are exact: whoever several municipalities pay counts once in the state and once in
-    the country. Each level is built from the people of the level below, not from all rows.
+    the country. A person's rows of a month are put in order of municipality, so that the first
+    row of each municipality, of each state and of all can tell that it is. Only these marks are
+    added up, first by municipality, and the other levels are built from its few rows.
     """
-    person = ["ano", "mes", "pessoa_id", "_scope"]
+    month = ["ano", "mes"]
+    person = [*month, "pessoa_id", "_scope"]
+    # With their number given, Spark doesn't merge tasks: each would have to sort many more rows.
+    tasks = int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = payments.select("id_municipio", *month, "pessoa_id", "valor_pago", _scope()).repartition(tasks, *person)
+    before = F.lag(F.struct("id_municipio")).over(Window.partitionBy(*person).orderBy("id_municipio"))
+    state, state_before = F.substring("id_municipio", 1, 2), F.substring("_before.id_municipio", 1, 2)
+    first = F.col("_before").isNull()
     amount = F.sum("valor_pago").alias("valor_pago")
-    by_municipality = payments.select("*", _scope()).groupBy("id_municipio", *person).agg(amount)
-    by_state = by_municipality.groupBy(F.substring("id_municipio", 1, 2).alias("uf"), *person).agg(amount)
-    by_country = by_state.groupBy(*person).agg(amount)
-    levels = {
-        "municipio": (by_municipality, F.col("id_municipio")),
-        "uf": (by_state, F.col("uf")),
-        COUNTRY: (by_country, F.lit(COUNTRY)),
-    }
-    return stack(
-        [
-            people.groupBy(F.lit(level).alias("nivel"), entity.alias("entidade"), "ano", "mes").agg(
-                F.count(F.lit(1)).alias("pessoas"), amount
-            )
-            for level, (people, entity) in levels.items()
-        ]
+    by_municipality = (
+        dealt.withColumn("_before", before)
+        .groupBy("id_municipio", *month)
+        .agg(
+            F.count_if(first | ~F.col("_before.id_municipio").eqNullSafe(F.col("id_municipio"))).alias("municipio"),
+            F.count_if(first | ~state_before.eqNullSafe(state)).alias("uf"),
+            F.count_if(first).alias(COUNTRY),
+            amount,
+        )
+    )
+    levels = {"municipio": F.col("id_municipio"), "uf": state, COUNTRY: F.lit(COUNTRY)}
+    entities = [
+        F.struct(F.lit(level).alias("nivel"), entity.alias("entidade"), F.col(level).alias("pessoas"))
+        for level, entity in levels.items()
+    ]
+    return (
+        by_municipality.select(F.inline(F.array(*entities)), *month, "valor_pago")
+        .groupBy("nivel", "entidade", *month)
+        .agg(F.sum("pessoas").alias("pessoas"), amount)
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from compare import duck
 from panorama import jobs
-from panorama.plans import people_sql
+from panorama.plans import people, people_sql
 from panorama.plans.drift import table_drift
 from panorama.plans.rates import INPUTS, benefit_rate_model
 
@@ -35,6 +35,40 @@ def test_people_reached_is_close_to_the_exact_count(spark, data_root, folder):
     assert all(abs(found[key] - exact[key]) <= 0.05 * exact[key] for key in exact)
 
 
+REGISTER = (
+    "id_municipio string, ano_referencia long, mes_referencia long, ano_competencia long, mes_competencia long, "
+    "cpf_favorecido string, nis_favorecido string, valor_parcela double"
+)
+
+
+def test_region_totals_deal_people_out_once(spark, capsys):
+    # Made-up people: the first is paid in three municipalities of two states, the second goes by a masked number.
+    paid = [
+        ("1100015", None, "00000000012", 1.0),
+        ("1100015", None, "00000000012", 2.0),
+        ("1100023", None, "00000000012", 4.0),
+        ("1200013", "***.000.000-**", "00000000012", None),
+        ("1200013", "***.000.000-**", None, 8.0),
+        ("1200013", "***.111.111-**", None, 16.0),
+        ("1100015", "***.111.111-**", None, 32.0),
+    ]
+    rows = [(place, 2020, 1, 2020, 1, mask, number, amount) for place, mask, number, amount in paid]
+    found = people.region_totals(people.person_payments({"registro": spark.createDataFrame(rows, REGISTER)}))
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert sum("Exchange hashpartitioning" in line and "pessoa_id" in line for line in plan.splitlines()) == 1
+    assert "SortAggregate" not in plan
+    assert {(row["nivel"], row["entidade"]): (row["pessoas"], row["valor_pago"]) for row in found.collect()} == {
+        ("municipio", "1100015"): (2, 35.0),
+        ("municipio", "1100023"): (1, 4.0),
+        ("municipio", "1200013"): (2, 24.0),
+        ("uf", "11"): (2, 39.0),
+        ("uf", "12"): (2, 24.0),
+        ("pais", "pais"): (3, 63.0),
+    }
+
+
 def rate_rows(seed, constant_column=False):
     rng = np.random.default_rng(seed)
     rows = []
