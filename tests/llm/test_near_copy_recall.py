@@ -71,3 +71,31 @@ def test_a_large_group_of_near_copies_is_settled_at_once(spark):
         links[b] += 1
     assert set(found.class_id) == {0}
     assert (found.sort_values("doc_id").n_links.to_numpy() == links).all()
+
+
+def test_a_crowd_of_half_like_texts_parts_soon(spark, monkeypatch):
+    """Texts made up from one text, so that most pairs are half like; some have a near copy of their own."""
+    rng = np.random.default_rng(2)
+    texts = []
+    for nth in range(1, 601):
+        words = [f"w{i}" for i in range(200)] if nth % 6 else texts[-1].split()
+        for at in rng.choice(200, 10 if nth % 6 else 2, replace=False):
+            words[at] = f"x{rng.integers(1 << 30)}"
+        texts.append(" ".join(words))
+    carried, saved = [], near_copies.saved
+
+    def counted(df, name):
+        result = saved(df, name)
+        if name == "children":
+            carried.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_copies, "saved", counted)
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    links = np.zeros(len(texts), int)
+    for a, b in all_pairs(texts):
+        links[a] += 1
+        links[b] += 1
+    assert links.sum() > 150
+    assert (found.sort_values("doc_id").n_links.to_numpy() == links).all()
+    assert carried[1] < 0.7 * carried[0]
